@@ -57,11 +57,18 @@ class Warehouse:
         return build_star(self.spark, self.ledger.table(manifest), root, match=self.match)
 
 
-def exports_warehouse(spark: SparkSession, tables_dir: str, match: str = "id") -> Warehouse:
-    """The warehouse holding the daily ingest of ``invoice_lines`` from ``tables_dir``."""
+def exports_warehouse(
+    spark: SparkSession,
+    tables_dir: str,
+    match: str = "id",
+    feeds: tuple[str, ...] = ("invoice_lines",),
+) -> Warehouse:
+    """The warehouse holding the ingest of the export ``feeds`` of ``tables_dir``,
+    applied in order (each once), starting from an empty ledger."""
     configure(spark)
-    src = table_path(tables_dir, "invoice_lines")
-    root = f"{shared_folder(spark)}/tillstar/warehouse-{input_identity(spark, src)}"
+    srcs = [table_path(tables_dir, f) for f in feeds]
+    root = f"{shared_folder(spark)}/tillstar/warehouse-{input_identity(spark, *srcs)}"
     ledger = Ledger(spark, f"{root}/ledger")
-    ledger.ingest(read_exports(spark, src), tag="invoice_lines")
+    for feed, src in zip(feeds, srcs):
+        ledger.ingest(read_exports(spark, src), tag=feed)
     return Warehouse(spark, ledger, f"{root}/star", match)
