@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +51,39 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/tillstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for ``mapInPandas``).
+
+    The package is zipped into the shared folder, named by a hash of its
+    sources, and added with ``addPyFile`` once per application.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    from tillstar.storage import Storage
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    digest = hashlib.sha1()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if not name.endswith(".py"):
+                    continue
+                full = os.path.join(folder, name)
+                arc = os.path.join("tillstar", os.path.relpath(full, root))
+                with open(full, "rb") as f:
+                    data = f.read()
+                digest.update(arc.encode() + data)
+                z.writestr(arc, data)
+    target = f"{shared_folder(spark)}/tillstar/pyfiles/tillstar-{digest.hexdigest()[:12]}.zip"
+    fs = Storage(spark)
+    if not fs.exists(target):
+        fs.write_bytes(target, buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

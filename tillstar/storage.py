@@ -55,6 +55,20 @@ class Storage:
         if not fs.rename(tmp, p):
             raise OSError(f"could not publish {path}")
 
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Write a small file in one piece (hidden sibling, then rename)."""
+        fs, p = self._fs(path)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), "._" + p.getName() + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        if not fs.exists(p) and not fs.rename(tmp, p):
+            raise OSError(f"could not publish {path}")
+        if fs.exists(tmp):
+            fs.delete(tmp, False)
+
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)
         stream = fs.open(p)
