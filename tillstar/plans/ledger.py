@@ -64,16 +64,28 @@ class Manifest:
     version: int = 0
     months: dict[int, str] = field(default_factory=dict)
     tags: list[str] = field(default_factory=list)
+    # Months rewritten by the batch that produced this version.
+    touched: list[int] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(
-            {"version": self.version, "months": {str(k): v for k, v in sorted(self.months.items())}, "tags": self.tags}
+            {
+                "version": self.version,
+                "months": {str(k): v for k, v in sorted(self.months.items())},
+                "tags": self.tags,
+                "touched": self.touched,
+            }
         )
 
     @staticmethod
     def from_json(text: str) -> Manifest:
         d = json.loads(text)
-        return Manifest(d["version"], {int(k): v for k, v in d["months"].items()}, list(d.get("tags", [])))
+        return Manifest(
+            d["version"],
+            {int(k): v for k, v in d["months"].items()},
+            list(d.get("tags", [])),
+            [int(m) for m in d.get("touched", [])],
+        )
 
 
 @dataclass
@@ -222,7 +234,8 @@ class Ledger:
         base = self.current()
         if tag is not None and tag in base.tags:
             log.info("batch %s already in ledger version %d; skipped", tag, base.version)
-            return IngestReport(version=base.version, skipped=True)
+            months = base.touched if base.tags and base.tags[-1] == tag else []
+            return IngestReport(version=base.version, months=months, skipped=True)
 
         obs = Observation("cleaning")
         self.load_staging(prepare_batch(raw, obs))
@@ -253,7 +266,7 @@ class Ledger:
             for m in months:
                 new_months[m] = folder
         tags = (base.tags + [tag])[-1000:] if tag is not None else base.tags
-        self.publish(Manifest(report.version, new_months, tags))
+        self.publish(Manifest(report.version, new_months, tags, months))
         return report
 
     def merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
