@@ -125,7 +125,7 @@ def dim_time(stg: DataFrame, ts: str = "invoice_date") -> DataFrame:
     s = (F.col("time_key") % 100).cast("int")
     return keys.select(
         "time_key",
-        F.format_string("%02d:%02d:%02d", h, m, s).alias("time"),
+        F.when(F.col("time_key").isNotNull(), F.format_string("%02d:%02d:%02d", h, m, s)).alias("time"),
         h.alias("hour"),
         m.alias("minute"),
         s.alias("second"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.ledger import Ledger, exports_arrival
 from tillstar.plans.star import Star, build_star
-from tillstar.session import configure, shared_folder
+from tillstar.session import code_digest, configure, shared_folder
 from tillstar.storage import Storage
 
 
@@ -36,7 +36,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def input_identity(spark: SparkSession, *paths: str) -> str:
     fs = Storage(spark)
-    parts = []
+    parts = [code_digest()]
     for p in paths:
         length, mtime = fs.status(p)
         parts.append(f"{os.path.abspath(p) if '://' not in p else p}:{length}:{mtime}")

@@ -54,6 +54,33 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_DIGEST: list[str] = []
+
+
+def package_sources() -> tuple[str, list[tuple[str, bytes]]]:
+    """(digest, [(archive name, bytes)]) of this package's Python sources."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    digest = hashlib.sha1()
+    for folder, _, names in sorted(os.walk(root)):
+        for name in sorted(names):
+            if not name.endswith(".py"):
+                continue
+            full = os.path.join(folder, name)
+            arc = os.path.join("tillstar", os.path.relpath(full, root))
+            with open(full, "rb") as f:
+                data = f.read()
+            digest.update(arc.encode() + data)
+            files.append((arc, data))
+    return digest.hexdigest()[:12], files
+
+
+def code_digest() -> str:
+    """A short digest of the package sources; stored results derived by one
+    version of the code are not reused by another."""
+    if not _DIGEST:
+        _DIGEST.append(package_sources()[0])
+    return _DIGEST[0]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -67,21 +94,12 @@ def ship_package(spark: SparkSession) -> None:
         return
     from tillstar.storage import Storage
 
-    root = os.path.dirname(os.path.abspath(__file__))
+    digest, files = package_sources()
     buf = io.BytesIO()
-    digest = hashlib.sha1()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                if not name.endswith(".py"):
-                    continue
-                full = os.path.join(folder, name)
-                arc = os.path.join("tillstar", os.path.relpath(full, root))
-                with open(full, "rb") as f:
-                    data = f.read()
-                digest.update(arc.encode() + data)
-                z.writestr(arc, data)
-    target = f"{shared_folder(spark)}/tillstar/pyfiles/tillstar-{digest.hexdigest()[:12]}.zip"
+        for arc, data in files:
+            z.writestr(arc, data)
+    target = f"{shared_folder(spark)}/tillstar/pyfiles/tillstar-{digest}.zip"
     fs = Storage(spark)
     if not fs.exists(target):
         fs.write_bytes(target, buf.getvalue())
