@@ -28,34 +28,20 @@ def plain_number_text(c) -> Column:
 
     ``6.0`` gives ``6``, ``2.5`` gives ``2.5``, ``1.0E7`` gives ``10000000`` and
     ``1.0E-7`` gives ``0.0000001``: no exponent, no trailing zeros or point.
-    Spark's own cast yields Java's shortest representation, possibly in
-    scientific notation; the exponent is unfolded here with string functions.
+    Whole numbers print through bigint. Others use Spark's cast, which is
+    Java's shortest representation; when that is in scientific notation it
+    is parsed exactly as a decimal and printed plainly. Magnitudes of 1e20 and
+    more, or below 1e-18, keep the scientific form.
     """
-    s = as_col(c).cast("string")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    body = F.regexp_replace(s, "^-", "")
-    mantissa = F.substring_index(body, "E", 1)
-    exponent = F.substring_index(body, "E", -1).cast("int")
-    lead = F.substring_index(mantissa, ".", 1)
-    frac = F.regexp_replace(F.substring_index(mantissa, ".", -1), "0+$", "")
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    point = exponent + F.lit(1)
-    unfolded = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(
-            point > 0,
-            F.concat(
-                digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.lit(400))
-            ),
-        )
-        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-    )
-    plain = F.regexp_replace(s, "\\.0$", "")
+    x = as_col(c)
+    s = x.cast("string")
+    whole = (x == F.rint(x)) & (F.abs(x) < F.lit(1e15))
+    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "\\.?0+$", "")
     return (
-        F.when(s.isNull(), F.lit(None).cast("string"))
-        .when(s.contains("E") & ~s.contains("Infinity"), F.concat(sign, unfolded))
-        .otherwise(plain)
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(whole, x.cast("bigint").cast("string"))
+        .when(~s.contains("E"), s)
+        .otherwise(F.coalesce(F.when(plain != "", plain), s))
     )
 
 

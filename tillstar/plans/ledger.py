@@ -35,7 +35,7 @@ from tillstar.operators.dedup import keep_first_by
 from tillstar.operators.fingerprint import fingerprint
 from tillstar.operators.quality import KeyCheckError, key_check
 from tillstar.schemas import LEDGER_COLUMNS, LEDGER_STORE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from tillstar.session import configure
+from tillstar.session import configure, spread
 from tillstar.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -147,6 +147,7 @@ def arrival_order(source_flag: str | None = None) -> list:
 
 def prepare_batch(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Clean and fingerprint a batch with arrival columns into staging's shape."""
+    raw = spread(raw)
     if observation is not None:
         raw = raw.observe(observation, *cleaning_metrics())
     kept = raw.where(keep_row())

@@ -8,7 +8,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results or plans. Timestamps are wall-clock values
 # without a zone, so formatting must run in UTC; ANSI mode makes bad casts
@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Java's own full Unicode case mapping (``ß`` to ``SS``) gives the same
+    # upper-case text as ICU here and is several times faster.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -31,6 +34,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a file with one row group is read by one task) before heavy
+    per-row work. Inputs already split finely are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
