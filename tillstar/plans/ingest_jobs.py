@@ -98,11 +98,19 @@ def ingest_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = ledger.current()
     ledger.ingest(read_exports(spark, src))
     second = ledger.current()
-    before, after = ledger.table(first), ledger.table(second)
-    changed = before.exceptAll(after).limit(1).count() + after.exceptAll(before).limit(1).count()
-    if changed:
+    if content_checksum(ledger.table(first)) != content_checksum(ledger.table(second)):
         raise AssertionError("replaying a batch changed the ledger")
-    return after
+    return ledger.table(second)
+
+
+def content_checksum(df: DataFrame) -> tuple:
+    """(rows, order-independent sum of row hashes): one scan, no shuffle.
+
+    Two versions with equal checksums hold the same rows, up to a hash
+    collision; a replay that changed any stored value would show."""
+    h = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in df.columns])
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    return (row["n"], row["s"])
 
 
 def two_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
