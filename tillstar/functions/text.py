@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions._cols import as_col
 
-# Stand-in text for a null part of a surrogate key (the value dbt_utils uses).
+# Stand-in text for a null part of a surrogate key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 

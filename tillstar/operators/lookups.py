@@ -18,8 +18,8 @@ from tillstar.functions import time_key, truncate_to_day
 def lookup_customer(stg: DataFrame, dim_customer: DataFrame, match: str = "id") -> DataFrame:
     """Left join to the customer dimension; adds ``customer_key``.
 
-    ``match="id"`` joins on the customer number only, as the original model
-    does, so a customer seen under several countries repeats each line once
+    ``match="id"`` joins on the customer number only, as the warehouse model
+    defines the fact, so a customer seen under several countries repeats each line once
     per country. ``match="id_country"`` also requires an equal country (two
     nulls match) and yields exactly one row per line.
     """
