@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.session import configure, new_run_folder, ship_package
@@ -48,3 +48,12 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
+
+
+def bind(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once for each row.
+
+    Inside a lambda, an outer expression is computed again for every element; the
+    element of a one-element array is not.
+    """
+    return F.transform(F.array(value), use)[0]

@@ -8,9 +8,10 @@ returns one row for each document, page or piece.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.llm import packing, token_files, url_rules
-from tillstar.llm.common import tokenizer_file
+from tillstar.llm import leak_search, packing, quality_rules, severity, token_files, url_rules
+from tillstar.llm.common import saved, tokenizer_file
 from tillstar.session import new_run_folder
 
 
@@ -18,6 +19,44 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Labelled documents that a classifier is fitted on, at most.
+LABELLED_ROWS = 20_000
+# Expected severity from which a document counts as toxic.
+TOXIC_FROM = 0.5
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the learned quality rules keep, with the counts they judge by."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    sample = quality_rules.labelled_sample(docs, labels, "quality", LABELLED_ROWS)
+    labelled = saved(quality_rules.text_statistics(sample).drop("text"), "labelled-statistics")
+    rules = quality_rules.fit_rules(labelled.where(~quality_rules.base_failed()), "quality")
+    kept = quality_rules.kept_by(rules)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed = quality_rules.base_failed()
+    return quality_rules.text_statistics(docs.select("doc_id", "text")).select(
+        "doc_id", *counts, failed.alias("base_failed"), (~failed & kept).alias("kept")
+    )
+
+
+def toxic_severity(documents: DataFrame, labelled_documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with their expected severity, learned from ``labelled_documents``."""
+    sample = quality_rules.labelled_sample(labelled_documents, labels, "toxic", LABELLED_ROWS)
+    return severity.score_severity(documents, severity.fit_severity(sample, "toxic"))
+
+
+def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, and whether it counts as toxic."""
+    docs = table(spark, tables_dir, "documents")
+    scored = toxic_severity(docs.select("doc_id", "text"), docs, table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "severity", (F.col("severity") >= TOXIC_FROM).alias("toxic"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return leak_search.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 # Hosts and path prefixes that the crawl takes or leaves.
 CRAWL_RULES = [
     ("org", "/", "allow"),

@@ -61,16 +61,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
             "verdict",
         ).alias("found"),
     ).withColumn("short", F.substring("rule_digest", 1, HASH_PREFIX_HEX))
-    # One row; at most as many values as a URL has characters.
-    lengths = rules.agg(F.sort_array(F.collect_set(F.length("path"))).alias("lengths"))
+    # At most as many values as a URL has characters.
+    lengths = sorted(row[0] for row in rules.select(F.length("path")).distinct().collect())
 
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
     urls = pages.select(url.alias("judged_url")).distinct()
     parts = urls.select("judged_url", url_host(F.col("judged_url")).alias("h"), url_path(F.col("judged_url")).alias("p"))
     expanded = (
-        parts.join(F.broadcast(lengths))
-        .select("judged_url", "p", F.explode(host_suffixes(F.col("h"))).alias("host"), "lengths")
-        .select("judged_url", "host", "p", F.explode(F.filter("lengths", lambda n: n <= F.length("p"))).alias("n"))
+        parts.select("judged_url", "p", F.explode(host_suffixes(F.col("h"))).alias("host"))
+        .select("judged_url", "host", "p", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n"))
+        .where(F.col("n") <= F.length("p"))
         .select("judged_url", "host", F.expr("substring(p, 1, n)").alias("path"))
         .select("judged_url", F.sha2(expression, 256).alias("digest"))
         .withColumn("short", F.substring("digest", 1, HASH_PREFIX_HEX))
