@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import leak_search, packing, quality_rules, severity, token_files, url_rules
+from tillstar.llm import byte_repeats, leak_search, near_duplicates, packing, quality_rules, severity, token_files, url_rules
 from tillstar.llm.common import saved, tokenizer_file
 from tillstar.session import new_run_folder
 
@@ -25,6 +25,24 @@ LABELLED_ROWS = 20_000
 TOXIC_FROM = 0.5
 
 
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without byte strings of 400 that occur elsewhere."""
+    cut = byte_repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), length=400)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document is in, on shingles of four words."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the learned quality rules keep, with the counts they judge by."""
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")

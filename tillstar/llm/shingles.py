@@ -45,6 +45,13 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes), np.diff(np.searchsorted(starts, offsets))
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_RADIX, len(data)))])
+    sums = total[size:] - total[:-size] if len(data) >= size else total[:0]
+    return mixed(sums * _powers(_RADIX_INVERSE, len(data))[: len(sums)])
+
+
 def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     """The distinct shingles of ``size`` words of each text, as ascending hashes.
 
