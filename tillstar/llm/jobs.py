@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import byte_repeats, leak_search, near_duplicates, packing, quality_rules, severity, token_files, url_rules
+from tillstar.llm import byte_repeats, lattice_lm, leak_search, near_duplicates, packing, page_text, quality_rules, severity, token_files, url_rules
 from tillstar.llm.common import saved, tokenizer_file
 from tillstar.session import new_run_folder
 
@@ -75,6 +75,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leak_search.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a subword model of the corpus."""
+    return lattice_lm.score_texts(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    extracted = page_text.extract_text(pages, page_text.fit_pages(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 # Hosts and path prefixes that the crawl takes or leaves.
 CRAWL_RULES = [
     ("org", "/", "allow"),
