@@ -9,8 +9,8 @@ neighbouring strings mostly share theirs, so an anchor owns a short piece of tex
 Only pieces whose anchor occurs more than once are looked at again. They are dealt
 out by anchor, and each task sorts the suffixes of its pieces and compares neighbours.
 
-Two copies of a piece say as much as a million, so equal pieces are counted before
-they are dealt out and enter the suffix array twice at most. An anchor that still
+Equal pieces are counted before they are dealt out and enter the suffix array once,
+where the strings of the others are compared with theirs. An anchor that still
 has very many different pieces is resolved string by string: all its strings are
 counted by digest, which spreads them over the cluster.
 """
@@ -127,20 +127,17 @@ def _sort_pieces(length: int):
     """
 
     def resolve(pieces: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
-        parts = [p for _, copies, p in pieces for _ in range(min(copies, 2))]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        sizes = np.fromiter((len(p) for _, _, p in pieces), np.int64, len(pieces))
         firsts = np.cumsum(sizes) - sizes
         usable = np.arange(sizes.sum()) <= np.repeat(firsts + sizes - length, sizes)
-        marked = repeated_starts(np.frombuffer(b"".join(parts), np.uint8), usable, length)
+        marked = repeated_starts(np.frombuffer(b"".join(p for _, _, p in pieces), np.uint8), usable, length)
+        marked |= usable & np.repeat([copies > 1 for _, copies, _ in pieces], sizes)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8)))
         begin, end = edges[::2], edges[1::2]
-        part = np.searchsorted(firsts, begin, "right") - 1
-        # The second copy of a piece repeats what the first one says.
-        number = np.repeat(np.arange(len(pieces)), [min(c, 2) for _, c, _ in pieces])
-        lead = np.concatenate([[True], number[1:] != number[:-1]])[part]
-        digests = pa.array([pieces[i][0] for i in number[part[lead]]], pa.binary())
-        begin, end = (begin - firsts[part])[lead], (end - firsts[part])[lead]
-        return pa.RecordBatch.from_pydict({"digest": digests, "from": pa.array(begin), "to": pa.array(end)})
+        piece = np.searchsorted(firsts, begin, "right") - 1
+        digests = pa.array([pieces[i][0] for i in piece], pa.binary())
+        columns = {"digest": digests, "from": pa.array(begin - firsts[piece]), "to": pa.array(end - firsts[piece])}
+        return pa.RecordBatch.from_pydict(columns)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None

@@ -20,31 +20,46 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(decided[::-1])[::-1]] > 0
 
 
-def _sort_directly(places: np.ndarray, words: np.ndarray, whole: np.ndarray, depth: int) -> np.ndarray:
+def _differ(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each element, whether its group (from one of ``starts`` on) has several values."""
+    change = np.concatenate([[False], values[1:] != values[:-1]])
+    change[starts] = False
+    return np.repeat(np.logical_or.reduceat(change, starts), np.diff(starts, append=len(values)))
+
+
+def _sort_directly(places: np.ndarray, words: np.ndarray, hashes: dict[int, np.ndarray], depth: int) -> np.ndarray:
     """Order suffixes by their first ``depth`` bytes, eight at a time.
 
-    ``words`` has eight bytes at each place as a number, ``whole`` a hash of all
-    ``depth`` bytes: suffixes that are equal to the end need no further comparison.
+    ``words`` has eight bytes at each place as a number, ``hashes`` the hashes of longer
+    runs. Groups that agree on a longer run skip it, and those that agree to the end
+    need no further comparison.
     """
     order = places[np.argsort(words[places], kind="stable")]
+    if not len(order):
+        return order
     key = words[order]
-    new_group = np.concatenate([[True], key[1:] != key[:-1]])
-    open_at = np.arange(len(order))
-    for done in range(8, depth, 8):
-        group = np.cumsum(new_group)
-        differs = np.concatenate([[False], ~new_group[1:] & (whole[order[open_at]][1:] != whole[order[open_at]][:-1])])
-        unsettled = np.bincount(group[differs], minlength=len(open_at) + 2)[group] > 0
-        if not unsettled.any():
-            break
-        open_at, group = open_at[unsettled], group[unsettled]
-        held = order[open_at]
-        key = words[np.minimum(held + done, len(words) - 1)]
-        resorted = np.argsort(key, kind="stable")
-        resorted = resorted[np.argsort(group[resorted], kind="stable")]
-        order[open_at] = held[resorted]
-        key, group = key[resorted], group[resorted]
-        new_group = np.concatenate([[True], (group[1:] != group[:-1]) | (key[1:] != key[:-1])])
-    return order
+    at, first, done = np.arange(len(order)), np.concatenate([[True], key[1:] != key[:-1]]), np.full(len(order), 8)
+    while True:
+        unsettled = _differ(hashes[depth][order[at]], np.flatnonzero(first)) & (done < depth)
+        at, first, done = at[unsettled], first[unsettled], done[unsettled]
+        if not len(at):
+            return order
+        held, starts = order[at], np.flatnonzero(first)
+        skipped = np.zeros(len(at), bool)
+        for width in sorted(hashes.keys() - {depth}, reverse=True):
+            run = hashes[width]
+            same = ~_differ(run[np.minimum(held + done, len(run) - 1)], starts) & ~skipped
+            done[same] += width
+            skipped |= same
+        rest = np.flatnonzero(~skipped)
+        if len(rest):
+            group, key = np.cumsum(first)[rest], words[np.minimum(held[rest] + done[rest], len(words) - 1)]
+            resorted = np.argsort(key, kind="stable")
+            resorted = resorted[np.argsort(group[resorted], kind="stable")]
+            order[at[rest]] = held[rest][resorted]
+            key, group = key[resorted], group[resorted]
+            first[rest] = np.concatenate([[True], (group[1:] != group[:-1]) | (key[1:] != key[:-1])])
+            done[rest] += 8
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -56,7 +71,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     for width in (1, 2, 4):
         words = (words[:-width] << np.uint64(8 * width)) | words[width:]
     rising = _smaller_than_successor(text)
-    direct = _sort_directly(np.flatnonzero(rising), words, window_hashes(padded, depth), depth)
+    direct = _sort_directly(np.flatnonzero(rising), words, {w: window_hashes(padded, w) for w in {depth, 32, 128} if w <= depth}, depth)
     direct = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     buckets = []
