@@ -9,10 +9,10 @@ neighbouring strings mostly share theirs, so an anchor owns a short piece of tex
 Only pieces whose anchor occurs more than once are looked at again. They are dealt
 out by anchor, and each task sorts the suffixes of its pieces and compares neighbours.
 
-Equal pieces are counted before they are dealt out and enter the suffix array once,
-where the strings of the others are compared with theirs. An anchor that still
-has very many different pieces is resolved string by string: all its strings are
-counted by digest, which spreads them over the cluster.
+Equal pieces are counted by hash first, so that only one of them is read and dealt
+out, and the suffix array holds each piece once. An anchor that still has very many
+different pieces is resolved string by string: all its strings are counted by
+digest, which spreads them over the cluster.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.common import prepare, saved
-from tillstar.llm.shingles import window_hashes
+from tillstar.llm.shingles import run_hashes, window_hashes
 from tillstar.llm.suffix_array import repeated_starts
 
 LENGTH = 400
 ANCHOR_BYTES = 64
 CHUNK_BYTES = 1 << 20
-# Anchors in more places than this are resolved string by string.
-CROWDED_PLACES = 50_000
+# Anchors with more different pieces than this are resolved string by string.
+CROWDED_PIECES = 50_000
 
 _KEY = ["doc_id", "text_hash"]
 
@@ -86,12 +86,14 @@ def _anchors(length: int):
                 least = np.minimum(least[: len(least) - window + width], least[window - width :])
                 owner = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (rows[1:] != rows[:-1]) | (np.diff(places) != 1)]))
-                found = rows[first]
+                found, counts = rows[first], np.diff(first, append=len(owner))
+                begin = starts[first]
                 columns = {name: batch[name].take(pa.array(found)) for name in _KEY}
                 columns |= {
                     "anchor": pa.array(grams[owner[first]].view(np.int64)),
                     "start": pa.array(places[first]),
-                    "starts": pa.array(np.diff(first, append=len(owner)).astype(np.int32)),
+                    "starts": pa.array(counts.astype(np.int32)),
+                    "piece": pa.array(run_hashes(data, begin, begin + counts + length - 1).view(np.int64)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -99,21 +101,23 @@ def _anchors(length: int):
 
 
 def _cut_pieces(length: int):
-    """The text of each listed piece, or the digest of each of its strings."""
+    """The bytes of each listed piece, or the digest of each string of a crowded one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [*_KEY, "anchor", "start", "starts", "digest", "piece"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+        names = ["anchor", "piece", "copies", "offset", "digest", "bytes"]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                data, out = (row["text"] or "").encode("utf-8", "surrogatepass"), []
+                data, out = row["text"].encode("utf-8", "surrogatepass"), []
                 for p in row["pieces"]:
-                    step = 1 if p["crowded"] else p["starts"]
-                    for start in range(p["start"], p["start"] + p["starts"], step):
-                        piece = data[start : start + step + length - 1]
-                        digest = hashlib.blake2b(piece, digest_size=16).digest()
-                        out.append((row["doc_id"], row["text_hash"], p["anchor"], start, step, digest, None if p["crowded"] else piece))
+                    head, start = (p["anchor"], p["piece"], p["copies"]), p["start"]
+                    if not p["crowded"]:
+                        out.append((*head, 0, None, data[start : start + p["starts"] + length - 1]))
+                        continue
+                    for at in range(p["starts"]):
+                        string = data[start + at : start + at + length]
+                        out.append((*head, at, hashlib.blake2b(string, digest_size=16).digest(), None))
                 for at in range(0, len(out), 10_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[at : at + 10_000]), types)], names)
 
@@ -126,28 +130,28 @@ def _sort_pieces(length: int):
     Pieces come in the order of their anchors; whole anchors are sorted together.
     """
 
-    def resolve(pieces: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
-        sizes = np.fromiter((len(p) for _, _, p in pieces), np.int64, len(pieces))
+    def resolve(pieces: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        sizes = np.fromiter((len(p[-1]) for p in pieces), np.int64, len(pieces))
         firsts = np.cumsum(sizes) - sizes
         usable = np.arange(sizes.sum()) <= np.repeat(firsts + sizes - length, sizes)
-        marked = repeated_starts(np.frombuffer(b"".join(p for _, _, p in pieces), np.uint8), usable, length)
-        marked |= usable & np.repeat([copies > 1 for _, copies, _ in pieces], sizes)
+        marked = repeated_starts(np.frombuffer(b"".join(p[-1] for p in pieces), np.uint8), usable, length)
+        marked |= usable & np.repeat([copies > 1 for _, _, copies, _ in pieces], sizes)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8)))
         begin, end = edges[::2], edges[1::2]
         piece = np.searchsorted(firsts, begin, "right") - 1
-        digests = pa.array([pieces[i][0] for i in piece], pa.binary())
-        columns = {"digest": digests, "from": pa.array(begin - firsts[piece]), "to": pa.array(end - firsts[piece])}
+        anchors, hashes = (pa.array([pieces[i][c] for i in piece], pa.int64()) for c in (0, 1))
+        columns = {"anchor": anchors, "piece": hashes, "from": pa.array(begin - firsts[piece]), "to": pa.array(end - firsts[piece])}
         return pa.RecordBatch.from_pydict(columns)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            for anchor, digest, copies, piece in zip(*(batch[c].to_pylist() for c in ("anchor", "digest", "copies", "piece"))):
-                if size >= CHUNK_BYTES and anchor != last:
+            for piece in zip(*(batch[c].to_pylist() for c in ("anchor", "piece", "copies", "bytes"))):
+                if size >= CHUNK_BYTES and piece[0] != last:
                     yield resolve(held)
                     held, size = [], 0
-                held.append((digest, copies, piece))
-                size, last = size + len(piece), anchor
+                held.append(piece)
+                size, last = size + len(piece[-1]), piece[0]
         if held:
             yield resolve(held)
 
@@ -156,24 +160,27 @@ def _sort_pieces(length: int):
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """Runs of repeated starts for each text: doc_id, text_hash, start, end."""
-    schema = "doc_id bigint, text_hash bigint, anchor bigint, start bigint, starts int"
+    schema = "doc_id bigint, text_hash bigint, anchor bigint, start bigint, starts int, piece bigint"
     anchors = saved(texts.mapInArrow(_anchors(length), schema), "anchors")
-    places = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
-    listed = anchors.join(places, "anchor").select(
-        *_KEY, F.struct("anchor", "start", "starts", (F.col("places") > CROWDED_PLACES).alias("crowded")).alias("piece")
+    place = F.min(F.struct(*_KEY, "start", "starts")).alias("place")
+    kinds = saved(anchors.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), place), "piece-kinds")
+    repeated = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("places")).where("places > 1")
+    crowded = (F.col("kinds") > CROWDED_PIECES).alias("crowded")
+    listed = kinds.join(repeated, "anchor").select(
+        "place.doc_id", "place.text_hash", F.struct("anchor", "piece", "copies", "place.start", "place.starts", crowded).alias("piece")
     )
-    # As many pieces as the text has anchors, however many texts there are.
-    listed = listed.groupBy(*_KEY).agg(F.collect_set("piece").alias("pieces"))
-    rows = texts.join(listed, _KEY).select(*_KEY, "text", "pieces")
-    pieces = saved(rows.mapInArrow(_cut_pieces(length), schema + ", digest binary, piece binary"), "pieces")
+    # At most as many pieces as the text has anchors, however many texts there are.
+    listed = listed.groupBy(*_KEY).agg(F.collect_list("piece").alias("pieces"))
+    schema = "anchor bigint, piece bigint, copies bigint, offset bigint, digest binary, bytes binary"
+    pieces = saved(texts.join(listed, _KEY).select("text", "pieces").mapInArrow(_cut_pieces(length), schema), "pieces")
 
-    members = pieces.select(*_KEY, "digest", "start", "starts")
-    strings = pieces.where("piece is null").groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
-    whole = pieces.where("piece is not null").groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("piece").alias("piece"))
-    ordered = whole.repartition("anchor").sortWithinPartitions("anchor", "digest")
-    runs = ordered.mapInArrow(_sort_pieces(length), "digest binary, from bigint, to bigint")
-    runs = runs.union(strings.select("digest", F.lit(0).cast("bigint"), F.lit(1).cast("bigint")))
-    return members.join(runs, "digest").select(*_KEY, (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    ordered = pieces.where("digest is null").repartition("anchor").sortWithinPartitions("anchor", "piece")
+    runs = ordered.mapInArrow(_sort_pieces(length), "anchor bigint, piece bigint, from bigint, to bigint")
+    strings = pieces.where("digest is not null")
+    common = strings.groupBy("digest").agg(F.sum("copies").alias("total")).where("total > 1").select("digest")
+    runs = runs.union(strings.join(common, "digest").select("anchor", "piece", "offset", F.col("offset") + 1))
+    start, end = (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
+    return anchors.join(runs, ["anchor", "piece"]).select(*_KEY, start, end)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -191,7 +198,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     key = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63)).cast("bigint")).alias("doc_id"), F.xxhash64(text).alias("text_hash")]
     texts = docs.select(*key, text.alias("text"))
-    # Rows that repeat id and text are told apart by their anchors' counts alone.
     runs = repeated_runs(texts, length)
     spans = runs.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     schema = "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"

@@ -52,6 +52,12 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed(sums * _powers(_RADIX_INVERSE, len(data))[: len(sums)])
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of bytes from a start to its end."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_RADIX, len(data)))])
+    return mixed((total[ends] - total[starts]) * _powers(_RADIX_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     """The distinct shingles of ``size`` words of each text, as ascending hashes.
 
