@@ -29,19 +29,25 @@ def plain_number_text(c) -> Column:
     ``6.0`` gives ``6``, ``2.5`` gives ``2.5``, ``1.0E7`` gives ``10000000`` and
     ``1.0E-7`` gives ``0.0000001``: no exponent, no trailing zeros or point.
     Whole numbers print through bigint. Others use Spark's cast, which is
-    Java's shortest representation; when that is in scientific notation it
-    is parsed exactly as a decimal and printed plainly. Magnitudes of 1e20 and
-    more, or below 1e-18, keep the scientific form.
+    Java's shortest representation; when that has an exponent, its digits are
+    moved to where the exponent puts the point.
     """
     x = as_col(c)
     s = x.cast("string")
     whole = (x == F.rint(x)) & (F.abs(x) < F.lit(1e15))
-    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "\\.?0+$", "")
+    part = lambda group: F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
+    fraction = F.regexp_replace(part(3), "0+$", "")
+    digits = F.concat(part(2), fraction)
+    exponent = part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(digits, F.repeat(F.lit("0"), exponent - F.length(fraction)))
+    between = F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))
+    plain = F.when(exponent < 0, small).when(exponent >= F.length(fraction), large).otherwise(between)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(whole, x.cast("bigint").cast("string"))
         .when(~s.contains("E"), s)
-        .otherwise(F.coalesce(F.when(plain != "", plain), s))
+        .otherwise(F.concat(part(1), plain))
     )
 
 

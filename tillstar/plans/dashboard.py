@@ -174,38 +174,20 @@ def top_customers_per_month(spark: SparkSession, tables_dir: str, k: int = 3) ->
     return top.select("year", "month_number", "rank", "customer_id", "revenue")
 
 
-# Below this many distinct customers a month is counted exactly; the sketch's
-# 1% standard error keeps every larger month well inside 5%.
-EXACT_BELOW = 1000
+# Sketches of 2^14 entries count up to about 16,000 customers exactly and larger
+# numbers within one percent.
+CUSTOMER_SKETCH_BITS = 14
 
 
 def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct customers per month from a HyperLogLog++ sketch (1% standard
-    error); months whose estimate is small are recounted exactly, so small
-    counts are exact."""
+    """Distinct customers per month, undated lines included, from one pass that
+    keeps a theta sketch for each month."""
     stg = stg_transactions(exports_warehouse(spark, tables_dir).ledger.table())
-    monthly = stg.select(
-        F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month_number"), "customer_id"
-    )
-    est = monthly.groupBy("year", "month_number").agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("_estimate")
-    )
-    small = est.where(F.col("_estimate") < EXACT_BELOW).select("year", "month_number")
-    exact = (
-        monthly.join(F.broadcast(small), ["year", "month_number"], "left_semi")
-        .groupBy("year", "month_number")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    # Join keys can be null (undated lines); match them null-safely.
-    joined = est.alias("e").join(
-        exact.alias("x"),
-        F.col("e.year").eqNullSafe(F.col("x.year")) & F.col("e.month_number").eqNullSafe(F.col("x.month_number")),
-        "left",
-    )
-    return joined.select(
-        F.col("e.year").alias("year"),
-        F.col("e.month_number").alias("month_number"),
-        F.coalesce(F.col("x._exact"), F.col("e._estimate")).cast("double").alias("customers_estimate"),
+    sketch = F.expr(f"theta_sketch_agg(cast(customer_id as bigint), {CUSTOMER_SKETCH_BITS})")
+    return (
+        stg.groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month_number"))
+        .agg(sketch.alias("customers"))
+        .select("year", "month_number", F.expr("theta_sketch_estimate(customers)").cast("double").alias("customers_estimate"))
     )
 
 

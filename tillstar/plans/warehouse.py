@@ -2,7 +2,7 @@
 
 Dashboard and quality jobs read the star that the nightly build leaves
 behind instead of rebuilding it. The warehouse folder is named after the
-input (its path, size and modification time), ingesting the export is
+input (the path, size and time of all its files), ingesting the export is
 tagged so that it happens once, and the star is built once per ledger
 version. A changed input gets a new warehouse.
 """
@@ -10,15 +10,14 @@ version. A changed input gets a new warehouse.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.plans.ledger import Ledger, exports_arrival
 from tillstar.plans.star import Star, build_star
 from tillstar.session import code_digest, configure, shared_folder
-from tillstar.storage import Storage
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,11 +34,16 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def input_identity(spark: SparkSession, *paths: str) -> str:
-    fs = Storage(spark)
+    """A digest of every data file below ``paths``: its path, length and time.
+
+    Spark lists the files and sums their hashes, so a file added anywhere in a
+    partitioned export gives another digest. File contents are not read.
+    """
     parts = [code_digest()]
-    for p in paths:
-        length, mtime = fs.status(p)
-        parts.append(f"{os.path.abspath(p) if '://' not in p else p}:{length}:{mtime}")
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        one = F.xxhash64("path", "length", "modificationTime")
+        parts.append(str(tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(one)).first())))
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

@@ -123,6 +123,8 @@ class IncrementalIngest:
         return (
             self.spark.readStream.schema(EXPORT_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files)
+            # The source ignores files much older than the newest one unless told otherwise.
+            .option("maxFileAge", "100000d")
             .parquet(self.landing)
         )
 
