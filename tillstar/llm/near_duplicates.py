@@ -145,21 +145,17 @@ def near_duplicate_groups(
 
     comparison = _Comparison(texts, signed, shingle_words, percent)
     links = comparison.links(buckets.where("doc_id <> centre").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")))
-    turn, before = 0, -1
+    turn = 0
     while True:
         groups = saved(connected_components(links), "groups")
-        found = links.count()
         apart = _members_apart(buckets, groups)
         pairs = _pairs_with_centres(apart, turn)
         if turn == 0:
             pairs = pairs.union(_pairs_in_small_buckets(apart))
-        elif found == before:
-            break
         more = comparison.links(pairs)
-        if turn == 0 and more.isEmpty() and apart.where(F.col("members") > SMALL_BUCKET).isEmpty():
+        if more.isEmpty():
             break
-        links = saved(links.union(more), "links")
-        turn, before = turn + 1, found
+        links, turn = saved(links.union(more), "links"), turn + 1
 
     groups = groups.select(F.col("node").alias("representative"), "component")
     grouped = classes.join(groups, "representative", "left").select("digest", F.coalesce("component", "representative").alias("component"))
