@@ -23,11 +23,20 @@ from tillstar.llm.common import prepare, saved
 _WORD = re.compile(r"[^\W\d_]+")
 MAX_FEATURES = 2_000
 MIN_TEXTS = 8
+STEM_LETTERS = 5
 
 
 def word_counts(text: str | None) -> Counter:
-    """Words of letters, in lower case."""
-    return Counter(_WORD.findall((text or "").lower()))
+    """Words of letters in lower case, and the beginnings of longer ones.
+
+    Beginnings (``xxxxx-``) let a stem count in all its inflected and compound forms.
+    """
+    words = Counter(_WORD.findall((text or "").lower()))
+    stems = Counter()
+    for word, n in words.items():
+        if len(word) > STEM_LETTERS:
+            stems[word[:STEM_LETTERS] + "-"] += n
+    return words + stems
 
 
 @dataclass(frozen=True)
@@ -43,7 +52,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400, penalty: float = 1e-3
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400, penalty: float = 2e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for a sparse matrix given by its entries.
 
