@@ -125,6 +125,19 @@ def test_near_duplicates_match_brute_force(docs):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in rows.items()} == {k: (len(s), parent[k]) for k, s in sets.items()}
 
 
+def test_a_large_group_linked_only_through_one_member(spark):
+    # Copies differ from the original in one passage each. Each is close enough to the
+    # original, no two are close enough to each other, and the original has the last id.
+    rng = random.Random(11)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(800)]
+    copies = []
+    for i in range(400):
+        at = rng.randrange(0, 710)
+        copies.append(" ".join(original[:at] + [f"c{i}x{j}" for j in range(80)] + original[at + 80 :]))
+    found = near_duplicates.near_duplicate_groups(frame(spark, [*copies, " ".join(original)])).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (50, 50)], "u bigint, v bigint")
     found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}

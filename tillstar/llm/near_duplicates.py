@@ -8,7 +8,9 @@ bucket, members are compared with a centre instead of with each other, so a larg
 group of near copies costs one comparison for each member. The signatures sort out
 hopeless pairs, and the full sets decide. Members that remain apart from others of
 their bucket are compared again: with all of them in small buckets, with further
-centres in large ones until that finds no more links.
+centres in large ones until that finds no more links. What is still apart in a large
+bucket is then compared in full, block by block, so that no link depends on the
+choice of centres.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ N_HASHES = BANDS * BAND_SIZE
 MIN_AGREEING = 96
 # Members of a bucket that are all compared with each other.
 SMALL_BUCKET = 24
+# Members outside the largest component of a large bucket, and members of any
+# component, that one task compares with each other.
+OUTSIDE_BLOCK, MEMBER_BLOCK = 256, 4096
 
 _RANDOM = np.random.default_rng(7)
 _A = _RANDOM.integers(1, 2**63, N_HASHES, dtype=np.uint64) | np.uint64(1)
@@ -82,11 +87,15 @@ class _Comparison:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Of the pairs (u, v), those similar enough."""
-        size, percent = self.words, self.percent
         a = self.signed.select(F.col("doc_id").alias("u"), F.col("signature").alias("a"))
         b = self.signed.select(F.col("doc_id").alias("v"), F.col("signature").alias("b"))
         agreeing = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-        likely = saved(pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v"), "likely-pairs")
+        return self.confirmed(pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v"))
+
+    def confirmed(self, likely: DataFrame) -> DataFrame:
+        """Of the pairs (u, v), those whose full sets are similar enough."""
+        size, percent = self.words, self.percent
+        likely = saved(likely, "likely-pairs")
 
         def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -156,6 +165,9 @@ def near_duplicate_groups(
         if more.isEmpty():
             break
         links, turn = saved(links.union(more), "links"), turn + 1
+    more = comparison.confirmed(_pairs_in_large_buckets(apart, signed))
+    if not more.isEmpty():
+        groups = saved(connected_components(links.union(more)), "groups")
 
     groups = groups.select(F.col("node").alias("representative"), "component")
     grouped = classes.join(groups, "representative", "left").select("digest", F.coalesce("component", "representative").alias("component"))
@@ -193,3 +205,43 @@ def _pairs_with_centres(apart: DataFrame, turn: int) -> DataFrame:
     centres = large.groupBy("bucket").agg(F.min(order).alias("centre"))
     pairs = large.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
     return pairs.select(F.greatest("doc_id", "centre.doc_id").alias("u"), F.least("doc_id", "centre.doc_id").alias("v"))
+
+
+def _pairs_in_large_buckets(apart: DataFrame, signed: DataFrame) -> DataFrame:
+    """All pairs of different components in large buckets whose signatures agree.
+
+    Of two such members, at least one is outside the bucket's largest component. Blocks
+    of those outside meet blocks of all members, each two blocks in a group of their own.
+    """
+    large = apart.where(F.col("members") > SMALL_BUCKET)
+    parts = large.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"))
+    outside_blocks = F.ceil((F.col("members") - F.col("largest.size")) / OUTSIDE_BLOCK)
+    member_blocks = F.ceil(F.col("members") / MEMBER_BLOCK)
+    place = F.xxhash64("doc_id", F.lit("block"))
+    members = (
+        large.join(largest, "bucket")
+        .withColumn("outside", F.col("component") != F.col("largest.component"))
+        .select("*", outside_blocks.alias("outside_blocks"), member_blocks.alias("member_blocks"))
+        .join(signed, "doc_id")
+    )
+    columns = ["bucket", "doc_id", "component", "signature"]
+    every_outside = F.explode(F.sequence(F.lit(0), F.col("outside_blocks") - 1)).alias("row")
+    every_member = F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("column")
+    met = members.select(*columns, F.lit(False).alias("outside"), every_outside, F.pmod(place, "member_blocks").alias("column"))
+    outside = members.where("outside").select(*columns, "outside", F.pmod(place, "outside_blocks").alias("row"), every_member)
+    blocks = met.unionByName(outside).groupBy("bucket", "row", "column")
+    return blocks.applyInArrow(_agreeing_pairs, "u bigint, v bigint").distinct()
+
+
+def _agreeing_pairs(block: pa.Table) -> pa.Table:
+    ids, components = block["doc_id"].to_numpy(), block["component"].to_numpy()
+    signature = block["signature"].combine_chunks().flatten().to_numpy().reshape(-1, N_HASHES)
+    outside = block["outside"].to_numpy()
+    met_ids, met_components, met = ids[~outside], components[~outside], signature[~outside]
+    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(outside):
+        found = met_ids[((met == signature[i]).sum(axis=1) >= MIN_AGREEING) & (met_components != components[i])]
+        u.append(np.maximum(found, ids[i]))
+        v.append(np.minimum(found, ids[i]))
+    return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
