@@ -125,9 +125,10 @@ def test_near_duplicates_match_brute_force(docs):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in rows.items()} == {k: (len(s), parent[k]) for k, s in sets.items()}
 
 
-def test_a_large_group_linked_only_through_one_member(spark):
+def test_a_large_group_linked_only_through_one_member(spark, monkeypatch):
     # Copies differ from the original in one passage each. Each is close enough to the
     # original, no two are close enough to each other, and the original has the last id.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 50_000)
     rng = random.Random(11)
     original = [f"w{rng.randrange(10**6)}" for _ in range(800)]
     copies = []

@@ -34,9 +34,8 @@ N_HASHES = BANDS * BAND_SIZE
 MIN_AGREEING = 96
 # Members of a bucket that are all compared with each other.
 SMALL_BUCKET = 24
-# Members outside the largest component of a large bucket, and members of any
-# component, that one task compares with each other.
-OUTSIDE_BLOCK, MEMBER_BLOCK = 256, 4096
+# Shingles in a block of a large bucket's members; two blocks are compared at a time.
+BLOCK_SHINGLES = 1 << 20
 
 _RANDOM = np.random.default_rng(7)
 _A = _RANDOM.integers(1, 2**63, N_HASHES, dtype=np.uint64) | np.uint64(1)
@@ -87,22 +86,11 @@ class _Comparison:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Of the pairs (u, v), those similar enough."""
+        percent = self.percent
         a = self.signed.select(F.col("doc_id").alias("u"), F.col("signature").alias("a"))
         b = self.signed.select(F.col("doc_id").alias("v"), F.col("signature").alias("b"))
         agreeing = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-        return self.confirmed(pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v"))
-
-    def confirmed(self, likely: DataFrame) -> DataFrame:
-        """Of the pairs (u, v), those whose full sets are similar enough."""
-        size, percent = self.words, self.percent
-        likely = saved(likely, "likely-pairs")
-
-        def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    rows = batch.slice(at, 512)
-                    sets = [s.tobytes() for s in shingle_sets(rows["text"].to_pylist(), size)]
-                    yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+        likely = saved(pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v"), "likely-pairs")
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -114,12 +102,52 @@ class _Comparison:
                     keep.append(100 * shared >= percent * (len(merged) - shared))
                 yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-        ids = likely.select(F.col("u").alias("doc_id")).union(likely.select("v")).distinct()
-        sets = saved(self.texts.join(ids, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(to_sets, "doc_id bigint, shingles binary"), "shingle-sets")
+        sets = self.sets(likely.select(F.col("u").alias("doc_id")).union(likely.select("v")).distinct())
         a = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
         b = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
         return saved(likely.join(a, "u").join(b, "v").mapInArrow(confirm, "u bigint, v bigint"), "links")
 
+    def sets(self, ids: DataFrame) -> DataFrame:
+        """The shingles of the documents ``ids``, as ascending 64-bit hashes."""
+        size = self.words
+
+        def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 512):
+                    rows = batch.slice(at, 512)
+                    sets = shingle_sets(rows["text"].to_pylist(), size)
+                    columns = [rows["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "shingles"])
+
+        chosen = self.texts.join(ids, "doc_id").dropDuplicates(["doc_id"])
+        return saved(chosen.mapInArrow(to_sets, "doc_id bigint, size bigint, shingles binary"), "shingle-sets")
+
+    def links_in_large_buckets(self, apart: DataFrame) -> DataFrame:
+        """Links between different components that share a large bucket, found in full.
+
+        Of two such members, at least one is outside the bucket's largest component.
+        Blocks of those outside meet blocks of all members, each two blocks in a group of
+        their own. A member's link to another component is given once for each group.
+        """
+        large = apart.where(F.col("members") > SMALL_BUCKET)
+        sets = self.sets(large.select("doc_id").distinct())
+        sized = large.join(sets.select("doc_id", "size"), "doc_id")
+        parts = sized.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
+        whole = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"))
+        member_blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
+        outside_blocks = F.ceil((F.col("total") - F.col("largest.size")) / BLOCK_SHINGLES)
+        members = sized.join(whole, "bucket").select(
+            "bucket", "doc_id", "component", member_blocks.alias("columns"), outside_blocks.alias("rows"),
+            (F.col("component") != F.col("largest.component")).alias("outside"),
+        )
+        place, every = F.xxhash64("doc_id", F.lit("block")), lambda n: F.explode(F.sequence(F.lit(1), n))
+        key = ["bucket", "doc_id", "component"]
+        met = members.select(*key, F.lit(False).alias("outside"), every(F.col("rows")).alias("row"), (F.pmod(place, "columns") + 1).alias("column"))
+        outside = members.where("outside").select(*key, "outside", (F.pmod(place, "rows") + 1).alias("row"), every(F.col("columns")).alias("column"))
+        blocks = met.union(outside).join(sets.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "row", "column")
+        percent = self.percent
+        return saved(blocks.applyInArrow(lambda block: _block_links(block, percent), "u bigint, v bigint"), "links")
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
@@ -165,7 +193,7 @@ def near_duplicate_groups(
         if more.isEmpty():
             break
         links, turn = saved(links.union(more), "links"), turn + 1
-    more = comparison.confirmed(_pairs_in_large_buckets(apart, signed))
+    more = comparison.links_in_large_buckets(apart)
     if not more.isEmpty():
         groups = saved(connected_components(links.union(more)), "groups")
 
@@ -207,41 +235,24 @@ def _pairs_with_centres(apart: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "centre.doc_id").alias("u"), F.least("doc_id", "centre.doc_id").alias("v"))
 
 
-def _pairs_in_large_buckets(apart: DataFrame, signed: DataFrame) -> DataFrame:
-    """All pairs of different components in large buckets whose signatures agree.
-
-    Of two such members, at least one is outside the bucket's largest component. Blocks
-    of those outside meet blocks of all members, each two blocks in a group of their own.
-    """
-    large = apart.where(F.col("members") > SMALL_BUCKET)
-    parts = large.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"))
-    outside_blocks = F.ceil((F.col("members") - F.col("largest.size")) / OUTSIDE_BLOCK)
-    member_blocks = F.ceil(F.col("members") / MEMBER_BLOCK)
-    place = F.xxhash64("doc_id", F.lit("block"))
-    members = (
-        large.join(largest, "bucket")
-        .withColumn("outside", F.col("component") != F.col("largest.component"))
-        .select("*", outside_blocks.alias("outside_blocks"), member_blocks.alias("member_blocks"))
-        .join(signed, "doc_id")
-    )
-    columns = ["bucket", "doc_id", "component", "signature"]
-    every_outside = F.explode(F.sequence(F.lit(0), F.col("outside_blocks") - 1)).alias("row")
-    every_member = F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("column")
-    met = members.select(*columns, F.lit(False).alias("outside"), every_outside, F.pmod(place, "member_blocks").alias("column"))
-    outside = members.where("outside").select(*columns, "outside", F.pmod(place, "outside_blocks").alias("row"), every_member)
-    blocks = met.unionByName(outside).groupBy("bucket", "row", "column")
-    return blocks.applyInArrow(_agreeing_pairs, "u bigint, v bigint").distinct()
-
-
-def _agreeing_pairs(block: pa.Table) -> pa.Table:
-    ids, components = block["doc_id"].to_numpy(), block["component"].to_numpy()
-    signature = block["signature"].combine_chunks().flatten().to_numpy().reshape(-1, N_HASHES)
-    outside = block["outside"].to_numpy()
-    met_ids, met_components, met = ids[~outside], components[~outside], signature[~outside]
-    u, v = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for i in np.flatnonzero(outside):
-        found = met_ids[((met == signature[i]).sum(axis=1) >= MIN_AGREEING) & (met_components != components[i])]
-        u.append(np.maximum(found, ids[i]))
-        v.append(np.minimum(found, ids[i]))
-    return pa.table({"u": np.concatenate(u), "v": np.concatenate(v)})
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """For each member outside the largest component, one link to each other component it is linked with."""
+    ids, components, outside = (block[name].to_numpy() for name in ("doc_id", "component", "outside"))
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+    met = np.flatnonzero(~outside)
+    u, v = [], []
+    if len(met):
+        sizes = np.array([len(sets[i]) for i in met])
+        known, shingles = np.unique(np.concatenate([sets[i] for i in met]), return_inverse=True)
+        starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(known), bool)
+        for i in np.flatnonzero(outside):
+            at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+            at = at[known[at] == sets[i]]
+            marked[at] = True
+            shared = np.add.reduceat(marked[shingles], starts, dtype=np.int64)
+            marked[at] = False
+            linked = met[(100 * shared >= percent * (sizes + len(sets[i]) - shared)) & (components[met] != components[i])]
+            for j in linked[np.unique(components[linked], return_index=True)[1]]:
+                u.append(max(ids[i], ids[j]))
+                v.append(min(ids[i], ids[j]))
+    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
