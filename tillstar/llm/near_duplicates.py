@@ -140,11 +140,13 @@ class _Comparison:
             "bucket", "doc_id", "component", member_blocks.alias("columns"), outside_blocks.alias("rows"),
             (F.col("component") != F.col("largest.component")).alias("outside"),
         )
-        place, every = F.xxhash64("doc_id", F.lit("block")), lambda n: F.explode(F.sequence(F.lit(1), n))
-        key = ["bucket", "doc_id", "component"]
-        met = members.select(*key, F.lit(False).alias("outside"), every(F.col("rows")).alias("row"), (F.pmod(place, "columns") + 1).alias("column"))
-        outside = members.where("outside").select(*key, "outside", (F.pmod(place, "rows") + 1).alias("row"), every(F.col("columns")).alias("column"))
-        blocks = met.union(outside).join(sets.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "row", "column")
+        place = F.xxhash64("doc_id", F.lit("block"))
+        own_row, own_column = F.pmod(place, "rows") + 1, F.pmod(place, "columns") + 1
+        across = F.transform(F.sequence(F.lit(1), "rows"), lambda row: F.struct(row.alias("row"), own_column.alias("column")))
+        down = F.transform(F.sequence(F.lit(1), "columns"), lambda column: F.struct(own_row.alias("row"), column.alias("column")))
+        met = F.explode(F.when(F.col("outside"), F.array_union(across, down)).otherwise(across)).alias("block")
+        placed = members.select("bucket", "doc_id", "component", "outside", met)
+        blocks = placed.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "block")
         percent = self.percent
         return saved(blocks.applyInArrow(lambda block: _block_links(block, percent), "u bigint, v bigint"), "links")
 
@@ -239,20 +241,18 @@ def _block_links(block: pa.Table, percent: int) -> pa.Table:
     """For each member outside the largest component, one link to each other component it is linked with."""
     ids, components, outside = (block[name].to_numpy() for name in ("doc_id", "component", "outside"))
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
-    met = np.flatnonzero(~outside)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(known), bool)
     u, v = [], []
-    if len(met):
-        sizes = np.array([len(sets[i]) for i in met])
-        known, shingles = np.unique(np.concatenate([sets[i] for i in met]), return_inverse=True)
-        starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(known), bool)
-        for i in np.flatnonzero(outside):
-            at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
-            at = at[known[at] == sets[i]]
-            marked[at] = True
-            shared = np.add.reduceat(marked[shingles], starts, dtype=np.int64)
-            marked[at] = False
-            linked = met[(100 * shared >= percent * (sizes + len(sets[i]) - shared)) & (components[met] != components[i])]
-            for j in linked[np.unique(components[linked], return_index=True)[1]]:
-                u.append(max(ids[i], ids[j]))
-                v.append(min(ids[i], ids[j]))
+    for i in np.flatnonzero(outside):
+        own = shingles[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[shingles], starts, dtype=np.int64)
+        marked[own] = False
+        linked = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (components != components[i]))
+        for j in linked[np.unique(components[linked], return_index=True)[1]]:
+            u.append(max(ids[i], ids[j]))
+            v.append(min(ids[i], ids[j]))
     return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
