@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.common import id_and_text, prepare, saved
 from tillstar.llm.components import connected_components
-from tillstar.llm.shingles import shingle_sets
+from tillstar.llm.shingles import mixed, shingle_sets
 
 # A pair at similarity 0.8 misses all 32 bands of 5 minima once in 300,000.
 BANDS, BAND_SIZE = 32, 5
 N_HASHES = BANDS * BAND_SIZE
-# Signatures of pairs at 0.8 agree in 128 of 160 places, give or take 5.
+# Signatures of pairs at 0.8 agree in 128 of 160 places, give or take 5. They keep the
+# low byte of each minimum, which can only make more places agree.
 MIN_AGREEING = 96
 # Members of a bucket that are all compared with each other.
 SMALL_BUCKET = 24
@@ -56,7 +57,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         for h in range(N_HASHES):
             out[first:last, h] = np.minimum.reduceat((flat * _A[h] + _B[h]) >> np.uint64(32), starts)
         first = last
-    return out.view(np.int32)
+    return out
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """One hash for each band of minima; equal bands at different places differ."""
+    bands = minima.reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
+    return mixed((bands * _A[:BAND_SIZE]).sum(axis=2) + _B[:BANDS]).view(np.int64)
 
 
 def _summaries(shingle_words: int):
@@ -66,14 +73,16 @@ def _summaries(shingle_words: int):
                 rows = batch.slice(at, 512)
                 sets = shingle_sets(rows["text"].to_pylist(), shingle_words)
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                found = iter(signatures([s for s in sets if len(s)]))
+                minima = signatures([s for s in sets if len(s)])
+                bands, low_bytes = iter(band_keys(minima)), iter(minima.astype(np.uint8).view(np.int8))
                 columns = [
                     rows["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.array([next(found) if len(s) else None for s in sets], pa.list_(pa.int32())),
+                    pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([next(low_bytes) if len(s) else None for s in sets], pa.list_(pa.int8())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands", "signature"])
 
     return summarise
 
@@ -165,20 +174,19 @@ def near_duplicate_groups(
     """
     prepare(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
-    schema = "doc_id bigint, n_shingles bigint, digest binary, signature array<int>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature array<tinyint>"
     summaries = saved(texts.mapInArrow(_summaries(shingle_words), schema), "signatures")
     classes = saved(
         summaries.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("representative")), "classes"
     )
     signed = saved(
         summaries.join(classes.select("digest", F.col("representative").alias("doc_id")), ["digest", "doc_id"])
-        .select("doc_id", "signature")
+        .select("doc_id", "bands", "signature")
         .dropDuplicates(["doc_id"]),
         "representatives",
     )
 
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * BAND_SIZE + 1, BAND_SIZE)))
-    keys = signed.select("doc_id", F.explode(band).alias("bucket"))
+    keys = signed.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = keys.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("centre")).where("members > 1")
     buckets = saved(keys.join(sizes, "bucket"), "buckets")
 
