@@ -45,6 +45,23 @@ def landed(spark, files):
     )
 
 
+def test_damaged_members_and_archives_fail_alone(spark):
+    # The damage is made up for the test: one changed byte, a cut archive and plain text.
+    book = workbook(f'<row r="1">{HEADER}</row>{ROW2}', STRINGS)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("bad.xlsx", book)
+        z.writestr("good.xlsx", book)
+    content = bytearray(buf.getvalue())
+    content[len("bad.xlsx") + 60] ^= 0xFF
+    files = [("/in/a.zip", bytes(content)), ("/in/cut.zip", buf.getvalue()[:300]), ("/in/text.zip", b"no archive")]
+    df = landed(spark, files)
+    assert [(r["archive"], r["member"]) for r in archives.read_workbooks(df).collect()] == [("/in/a.zip", "good.xlsx")]
+    bad = {(r["archive"], r["member"]) for r in archives.quarantine_members(df).collect()}
+    assert bad == {("/in/a.zip", "bad.xlsx"), ("/in/cut.zip", None), ("/in/text.zip", None)}
+    assert [r["member"] for r in archives.archive_members(df).collect()] == ["good.xlsx"]
+
+
 def test_archive_members_and_workbooks(spark):
     book = workbook(f'<row r="1">{HEADER}</row>{ROW2}{ROW3}', STRINGS)
     buf = io.BytesIO()

@@ -49,7 +49,7 @@ def read_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_workbooks(spark: SparkSession, landed: DataFrame, folder: str) -> DataFrame:
     """Decode every workbook once and keep the result (rows and quarantine
     entries) in ``folder``, so both are read without decoding again."""
-    archives.decode_members(archives.archive_members(landed)).write.mode("errorifexists").parquet(folder)
+    archives.decode_members(archives.unpacked(landed)).write.mode("errorifexists").parquet(folder)
     decoded = spark.read.parquet(folder)
     for r in archives.quarantined(decoded).collect():
         log.warning("quarantined %s in %s: %s", r["member"], r["archive"], r["error"])

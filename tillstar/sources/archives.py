@@ -29,12 +29,15 @@ from pyspark.sql import types as T
 from tillstar.schemas import RAW_COLUMNS, RAW_SCHEMA
 from tillstar.session import ship_package
 
+# Unpacked members; ``error`` is set (and the content null) for one that cannot be
+# unpacked. An archive that cannot be opened is one such row without a member.
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
         T.StructField("member", T.StringType()),
         T.StructField("stem", T.StringType()),
         T.StructField("content", T.BinaryType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -65,19 +68,30 @@ def _stem(name: str) -> str:
     return base.rsplit(".", 1)[0] if "." in base else base
 
 
-def _archive_rows(pdf: pd.DataFrame) -> Iterator[dict]:
-    for path, content in zip(pdf["path"], pdf["content"]):
+def _reason(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _archive_rows(path: str, content: bytes) -> Iterator[dict]:
+    try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            for info in z.infolist():
-                if info.is_dir():
-                    continue
-                yield {"archive": path, "member": info.filename, "stem": _stem(info.filename), "content": z.read(info)}
+            members = [info for info in z.infolist() if not info.is_dir()]
+            for info in members:
+                row = {"archive": path, "member": info.filename, "stem": _stem(info.filename)}
+                try:
+                    row["content"] = z.read(info)
+                except Exception as e:  # damaged, encrypted or packed in an unknown way
+                    row["error"] = _reason(e)
+                yield row
+    except Exception as e:  # truncated, or no archive at all
+        yield {"archive": path, "error": _reason(e)}
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = list(_archive_rows(pdf))
-        yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
+        for path, content in zip(pdf["path"], pdf["content"]):
+            for row in _archive_rows(path, content):
+                yield pd.DataFrame([row], columns=MEMBER_SCHEMA.fieldNames(), dtype=object)
 
 
 def zip_files(landed: DataFrame) -> DataFrame:
@@ -91,10 +105,16 @@ def _python_ready(df: DataFrame) -> DataFrame:
     return df
 
 
+def unpacked(landed: DataFrame) -> DataFrame:
+    """Every member of every landed .zip, with the reason for those that cannot be
+    unpacked. A damaged member or archive does not stop the others."""
+    return _python_ready(zip_files(landed)).mapInPandas(_expand, MEMBER_SCHEMA)
+
+
 def archive_members(landed: DataFrame) -> DataFrame:
-    """One row per file member of every landed .zip: archive path, member
+    """One row per readable file member of every landed .zip: archive path, member
     name, member stem and the member's uncompressed bytes."""
-    return _python_ready(zip_files(landed)).mapInPandas(_expand, MEMBER_SCHEMA)
+    return unpacked(landed).where(F.col("error").isNull()).drop("error")
 
 
 # -- workbook decoding ---------------------------------------------------------
@@ -279,20 +299,24 @@ _DECODED_ARROW = pa.schema(
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cols = batch.to_pydict()
-        for archive, member, content in zip(cols["archive"], cols["member"], cols["content"]):
+        for archive, member, content, error in zip(cols["archive"], cols["member"], cols["content"], cols["error"]):
+            if error is not None:
+                yield pa.RecordBatch.from_pylist([{"archive": archive, "member": member, "error": error}], schema=_DECODED_ARROW)
+                continue
             rows = []
             try:
                 for row_no, values in decode_workbook(content):
                     rows.append({"archive": archive, "member": member, "row_no": row_no, **values, "error": None})
             except Exception as e:  # any failure means "not a readable workbook"
-                rows = [{"archive": archive, "member": member, "error": f"{type(e).__name__}: {e}"}]
+                rows = [{"archive": archive, "member": member, "error": _reason(e)}]
             yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_ARROW)
 
 
 def decode_members(members: DataFrame) -> DataFrame:
-    """Decode every .xlsx member into rows, plus one error row per unreadable
-    member. Members are spread over tasks by name before decoding."""
-    books = members.where(F.col("member").endswith(WORKBOOK_SUFFIX)).select("archive", "member", "content")
+    """Decode every unpacked .xlsx member into rows, plus one error row per unreadable
+    member or archive. Members are spread over tasks by name before decoding."""
+    wanted = F.col("member").isNull() | F.col("member").endswith(WORKBOOK_SUFFIX)
+    books = members.where(wanted).select("archive", "member", "content", "error")
     return _python_ready(books.repartition("archive", "member")).mapInArrow(_decode, DECODED_SCHEMA)
 
 
@@ -302,13 +326,14 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
-    """One row per member that is not a readable workbook, with the reason."""
+    """One row per member that is not a readable workbook, with the reason. The member
+    is null where the whole archive cannot be opened."""
     return decoded.where(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
 def read_workbooks(landed: DataFrame) -> DataFrame:
-    return workbook_rows(decode_members(archive_members(landed)))
+    return workbook_rows(decode_members(unpacked(landed)))
 
 
 def quarantine_members(landed: DataFrame) -> DataFrame:
-    return quarantined(decode_members(archive_members(landed)))
+    return quarantined(decode_members(unpacked(landed)))
