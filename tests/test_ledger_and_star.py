@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.quality import KeyCheckError, key_check
-from tillstar.plans.ledger import Ledger, exports_arrival
+from tillstar.plans.ledger import Ledger, exports_arrival, prepare_batch
 from tillstar.plans.star import build_star
 from tillstar.schemas import EXPORT_SCHEMA
 from tillstar.session import new_run_folder
@@ -52,6 +52,28 @@ def test_case_change_updates_and_price_change_adds(spark):
     assert led.table().count() == 8
 
 
+def test_overlapping_ingests_keep_both_batches(spark, monkeypatch):
+    led = ledger(spark)
+    led.ingest(exports_arrival(golden(spark)))
+    start = led.current()
+    led.ingest(exports_arrival(spark.createDataFrame([_line(100, "Red Mug", 2.51)], EXPORT_SCHEMA)))
+    # The second run has read the same version as the first and finds it replaced.
+    late = Ledger(spark, led.root)
+    seen = iter([start])
+    monkeypatch.setattr(late, "current", lambda: next(seen, None) or Ledger.current(late))
+    report = late.ingest(exports_arrival(spark.createDataFrame([_line(101, "Red Mug", 2.52)], EXPORT_SCHEMA)))
+    assert report.version == led.current().version == 3
+    assert {float(r.UnitPrice) for r in led.table().where("InvoiceNo = '700001'").collect()} == {2.5, 2.51, 2.52}
+
+
+def test_staged_rows_survive_the_next_load(spark):
+    led = ledger(spark)
+    led.ensure_tables()
+    staged = led.load_staging(prepare_batch(exports_arrival(golden(spark))))
+    led.empty_staging()
+    assert (staged.count(), led.staging().count()) == (8, 0)
+
+
 def test_older_replay_does_not_roll_back(spark):
     led = ledger(spark)
     newer = spark.createDataFrame([_line(200, "Red Mug", 2.5)], EXPORT_SCHEMA)

@@ -185,13 +185,20 @@ class Ledger:
         self.fs.mkdirs(f"{self.root}/manifests")
 
     def empty_staging(self) -> None:
-        empty = self.spark.createDataFrame([], STAGING_SCHEMA)
-        empty.write.insertInto(self.staging_table, overwrite=True)
+        self.load_staging(self.spark.createDataFrame([], STAGING_SCHEMA))
 
-    def load_staging(self, batch: DataFrame) -> None:
-        """Empty staging, then append the batch in one job: all rows or none."""
-        self.empty_staging()
-        batch.select(*STAGING_SCHEMA.fieldNames()).write.insertInto(self.staging_table)
+    def load_staging(self, batch: DataFrame) -> DataFrame:
+        """Replace the staged rows by the batch: all rows or none.
+
+        Each load writes a folder of its own and then points the staging table at it.
+        The rows returned come from that folder, so that a load by another run does not
+        change them.
+        """
+        folder = f"{self.root}/staged/{uuid.uuid4().hex}"
+        batch.select(*STAGING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.staging_table} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.staging_table)
+        return self.spark.read.schema(STAGING_SCHEMA).parquet(folder)
 
     def staging(self) -> DataFrame:
         return self.spark.table(self.staging_table)
@@ -229,7 +236,8 @@ class Ledger:
         nothing. Steps: create tables if absent; empty staging and load the
         batch into it; log row counts before and after cleaning; merge the
         touched months into a new version; reject it on a null or repeated
-        key; only then publish it.
+        key; only then publish it. If another run has published in the meantime, the
+        batch is merged again, into that run's version.
         """
         self.ensure_tables()
         base = self.current()
@@ -239,7 +247,7 @@ class Ledger:
             return IngestReport(version=base.version, months=months, skipped=True)
 
         obs = Observation("cleaning")
-        self.load_staging(prepare_batch(raw, obs))
+        batch = self.load_staging(prepare_batch(raw, obs))
         counts = obs.get
         report = IngestReport(
             version=base.version + 1,
@@ -248,9 +256,19 @@ class Ledger:
         )
         log.info("cleaning kept %d of %d rows", report.rows_after, report.rows_before)
 
-        batch = self.staging()
         months = sorted(r["ym"] for r in batch.select("ym").distinct().collect())
         report.months = months
+        while not self._merge_into(base, batch, report, tag):
+            log.info("ledger version %d was published by another run; merging again", report.version)
+            base = self.current()
+            if tag is not None and tag in base.tags:
+                return IngestReport(version=base.version, months=[], skipped=True)
+            report.version = base.version + 1
+        return report
+
+    def _merge_into(self, base: Manifest, batch: DataFrame, report: IngestReport, tag: str | None) -> bool:
+        """Upsert the batch over ``base`` and publish the result; false if its version is taken."""
+        months = report.months
         folder = f"v{report.version:06d}-{uuid.uuid4().hex[:8]}"
         new_months = dict(base.months)
         if months:
@@ -267,8 +285,11 @@ class Ledger:
             for m in months:
                 new_months[m] = folder
         tags = (base.tags + [tag])[-1000:] if tag is not None else base.tags
-        self.publish(Manifest(report.version, new_months, tags, months))
-        return report
+        if self.publish(Manifest(report.version, new_months, tags, months)):
+            return True
+        if months:
+            self.fs.delete_tree(f"{self.root}/versions/{folder}")
+        return False
 
     def merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """Keep-last de-duplication of the batch and upsert over the stored rows
@@ -285,9 +306,12 @@ class Ledger:
         kept = keep_first_by(both, "unique_row_id", arrival_order("_from_batch"))
         return kept.select(*LEDGER_STORE_SCHEMA.fieldNames(), "ym")
 
-    def publish(self, manifest: Manifest) -> None:
-        self.fs.write_text(f"{self.root}/manifests/v{manifest.version:06d}.json", manifest.to_json())
-        log.info("published ledger version %d", manifest.version)
+    def publish(self, manifest: Manifest) -> bool:
+        """Make a version current; false if another run has published that version."""
+        new = self.fs.write_new_text(f"{self.root}/manifests/v{manifest.version:06d}.json", manifest.to_json())
+        if new:
+            log.info("published ledger version %d", manifest.version)
+        return new
 
 
 def dedup_batch(batch: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ same code works on every storage Spark can write to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +57,25 @@ class Storage:
         if not fs.rename(tmp, p):
             raise OSError(f"could not publish {path}")
 
+    def write_new_text(self, path: str, text: str) -> bool:
+        """Write a small text file unless ``path`` exists; false if it does.
+
+        Of several writers, the first rename wins: HDFS refuses to rename onto a file.
+        """
+        fs, p = self._fs(path)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"._{p.getName()}.{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.exists(p) and fs.rename(tmp, p):
+            return True
+        fs.delete(tmp, False)
+        if not fs.exists(p):
+            raise OSError(f"could not publish {path}")
+        return False
+
     def write_bytes(self, path: str, data: bytes) -> None:
         """Write a small file in one piece (hidden sibling, then rename)."""
         fs, p = self._fs(path)
