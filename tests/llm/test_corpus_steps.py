@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from tillstar.llm import byte_repeats, components, jobs, lattice_lm, leak_search, near_duplicates, packing, page_text
-from tillstar.llm import quality_rules, severity, token_files, url_rules
+from tillstar.llm import quality_rules, severity, token_files, url_rules, word_repeats
 from tillstar.llm.common import tokenizer_file
 from tillstar.llm.suffix_array import repeated_starts, suffix_array
 from tillstar.llm.tokens import PieceEncoder
@@ -72,6 +72,26 @@ def test_repeated_bytes_match_brute_force(docs, monkeypatch, crowded):
         assert bytes(r["kept_bytes"]) == bytes(b for b, c in zip(text, covered) if not c)
 
 
+def test_repeated_passages_match_brute_force(docs):
+    n, taken = 20, {}
+    texts = {r["doc_id"]: (r["text"] or "").split() for r in docs.collect()}
+    seen = Counter(tuple(t[i : i + n]) for t in texts.values() for i in range(len(t) - n + 1))
+    for k, t in texts.items():
+        gone = {i + j for i in range(len(t) - n + 1) if seen[tuple(t[i : i + n])] > 1 for j in range(n)}
+        taken[k] = [w for i, w in enumerate(t) if i not in gone]
+    rows = word_repeats.remove_passages(docs, words=n).collect()
+    assert {r["doc_id"]: (r["text"] or "").split() for r in rows} == taken and len(rows) == len(taken)
+
+
+def test_pipeline_cuts_short_worded_passages_of_over_50_words(spark):
+    passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("s", 50)))
+    chinese = "".join(chr(0x4E00 + i) for i in range(51))
+    texts = [f"one {passage} two", f"three\n{passage.replace(' ', chr(10))} four", f"five {shorter} six", f"seven {shorter} eight", f"a{chinese}b", f"c {chinese} d"]
+    rows = corpus_pipeline.cut_repeated_passages(spark, frame(spark, texts), "").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == ["one two", "three\nfour", *texts[2:4], "ab", "c d"]
+    assert [r["n_chars"] for r in rows] == [len(r["text"]) for r in rows]
+
+
 def test_encoder_equals_the_tokenizer():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = PieceEncoder(tokenizer_file(name))
