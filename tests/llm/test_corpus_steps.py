@@ -227,6 +227,11 @@ def test_text_scores(docs):
     rows = lattice_lm.score_texts(docs, tokenizer_file("piece_bpe_32k.model")).collect()
     assert len(rows) == docs.count() and all(r["score"] < 0 for r in rows)
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 7 == 2) for r in rows)
+    texts = {d["doc_id"]: [*(d["text"] or "").encode().lower().split(), b""] for d in docs.collect()}
+    trained = Counter(w for r in rows if not r["held_out"] for w in texts[r["doc_id"]])
+    total = sum(trained.values()) + len(trained) + 1
+    for r in rows:
+        assert np.isclose(r["base_score"], sum(np.log10((trained[w] + 1) / total) for w in texts[r["doc_id"]]))
 
 
 def test_page_text(spark):

@@ -154,7 +154,8 @@ def score_texts(docs: DataFrame, vocabulary_path: str, folds: int = 7, held_out_
     pieces = fit_pieces(words, vocabulary_pieces(vocabulary_path))
     longest = max(map(len, pieces))
     train_tokens, distinct = words.where("trained > 0").agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
-    base_total = math.log10(train_tokens + 1) + math.log10(distinct + 1)
+    # One more than the distinct words, for all words that training has not seen.
+    base_total = math.log10(train_tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
