@@ -234,6 +234,13 @@ def test_text_scores(docs):
         assert np.isclose(r["base_score"], sum(np.log10((trained[w] + 1) / total) for w in texts[r["doc_id"]]))
 
 
+def test_repeated_rows_are_scored_one_by_one(spark):
+    rows = [(i, t, None, None, None) for i, t in [(1, "a b"), (1, "a b"), (None, "a b"), (None, "a b"), (1, "a")]]
+    found = lattice_lm.score_texts(spark.createDataFrame(rows, SCHEMA), tokenizer_file("piece_bpe_32k.model")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in found) == [(0, 3), (0, 3), (1, 2), (1, 3), (1, 3)]
+    assert len({round(r["score"], 9) for r in found if r["n_tokens"] == 3}) == 1
+
+
 def test_page_text(spark):
     rng = random.Random(4)
     page = "<head><title>t</title></head><nav><a href=x>{0}</a></nav><article><h1>{1}</h1><p>{2} &amp; <b>b</b><p>{3}.</article><footer>{4}</footer>"

@@ -13,11 +13,11 @@ text is read; the rest meet their scores in a join.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +145,7 @@ def score_texts(docs: DataFrame, vocabulary_path: str, folds: int = 7, held_out_
     ``held_out_fold`` when divided by ``folds``. ``base_score`` is a plain word model
     with add-one smoothing, to compare with. Words are lower-cased from A to Z, and each
     text ends with one more token, so an empty or missing text has one. Rows without an
-    id are in training. Rows with the same id and text come back as one.
+    id are in training. Every row has a score of its own, repeated rows as well.
     """
     spark = prepare(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out_fold, F.lit(False))
@@ -170,11 +170,13 @@ def score_texts(docs: DataFrame, vocabulary_path: str, folds: int = 7, held_out_
         """A row of sums over frequent words for each text, and a row for each other word."""
         known = frequent.value
         types = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        names = ["doc_id", "text_hash", "held_out", "word", "n", "n_known", "base", "score"]
+        names = ["doc_id", "row", "held_out", "word", "n", "n_known", "base", "score"]
+        # Numbers each row of the table; they are stored with the counts.
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
             for doc_id, text, held in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "held_out"))):
-                key = (doc_id, zlib.crc32(text.encode("utf-8", "surrogatepass")), held)
+                key, row = (doc_id, row, held), row + 1
                 counts = Counter(tokens(text))
                 counts[END] = 1
                 n_all = n_known = 0
@@ -195,14 +197,14 @@ def score_texts(docs: DataFrame, vocabulary_path: str, folds: int = 7, held_out_
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    schema = "doc_id bigint, text_hash bigint, held_out boolean, word binary, n bigint, n_known bigint, base double, score double"
+    schema = "doc_id bigint, row bigint, held_out boolean, word binary, n bigint, n_known bigint, base double, score double"
     parts = saved(texts.mapInArrow(read, schema), "text-words")
-    rare = parts.where("word is not null").select("doc_id", "text_hash", "held_out", "word", "n").join(scored, "word")
+    rare = parts.where("word is not null").select("doc_id", "row", "held_out", "word", "n").join(scored, "word")
     rare = rare.select(
-        "doc_id", "text_hash", "held_out", "n", (F.col("n") * (F.col("trained") > 0).cast("int")).alias("n_known"),
+        "doc_id", "row", "held_out", "n", (F.col("n") * (F.col("trained") > 0).cast("int")).alias("n_known"),
         (F.col("n") * F.log10(F.col("trained") + 1)).alias("base"), (F.col("n") * F.col("score")).alias("score"),
     )
-    sums = parts.where("word is null").drop("word").union(rare).groupBy("doc_id", "text_hash", "held_out").agg(
+    sums = parts.where("word is null").drop("word").union(rare).groupBy("doc_id", "row", "held_out").agg(
         F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")
     )
     base_score = (F.col("base") - F.col("n_tokens") * base_total).alias("base_score")
