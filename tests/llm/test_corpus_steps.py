@@ -241,6 +241,11 @@ def test_repeated_rows_are_scored_one_by_one(spark):
     assert len({round(r["score"], 9) for r in found if r["n_tokens"] == 3}) == 1
 
 
+def test_head_without_end_tag():
+    for page in ("<head><title>t</title><body><p>Text", "<html><head><meta charset=x><script>s</script><p>Text", "<head><title>t</title>Text"):
+        assert [b.text for b in page_text.read_blocks(page)] == ["Text"]
+
+
 def test_page_text(spark):
     rng = random.Random(4)
     page = "<head><title>t</title></head><nav><a href=x>{0}</a></nav><article><h1>{1}</h1><p>{2} &amp; <b>b</b><p>{3}.</article><footer>{4}</footer>"

@@ -22,6 +22,8 @@ from tillstar.llm.common import prepare
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = set("head script style template noscript iframe object svg select textarea button".split())
+# All that can stand in a head; anything else ends it, with or without its end tag.
+_IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
 _ARTICLE = {"article", "main"}
 _ASIDE = set("nav header footer aside form menu dialog".split())
 _ASIDE_NAMES = re.compile(r"\b(ad|ads|advert\w*|banner|breadcrumb\w*|comments?|cookie\w*|menu|nav|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*)\b")
@@ -52,7 +54,13 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, ancestors, self.linked))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in _INLINE:
@@ -87,6 +95,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) * bool(self.links)
