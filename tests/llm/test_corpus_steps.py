@@ -96,6 +96,7 @@ def test_encoder_equals_the_tokenizer():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = PieceEncoder(tokenizer_file(name))
         texts = [t or "" for t in ODD_TEXTS] + ["<|endoftext|> a. b,c 1.5 it's \n .x", " lead", "trail ", "a \nb"]
+        texts += ["a\n\n\nb\tc\td", "a\n\t\tb", "a\n\t\nb\tc"]
         for text, ids in zip(texts, encoder.encode_all(texts)):
             assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 

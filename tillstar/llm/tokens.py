@@ -27,7 +27,8 @@ _SPACE_CHAR = chr(_BYTE_CHARS[32])
 
 def cut(text: str) -> list[str]:
     """Pieces that begin with the space in front of them; joined they are the text."""
-    if "\0" in text or len(text.split()) != text.count(" ") + text.count("\n") + 1:
+    # The quick way is for single spaces and line feeds between words, and no other white space.
+    if "\0" in text or text.split() != text.replace("\n", " ").split(" "):
         return _BEFORE_SPACE.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
