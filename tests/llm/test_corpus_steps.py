@@ -115,6 +115,19 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert token_files.decompress(block, 1234, 2345).tolist() == ids[1234:2345].tolist()
 
 
+def test_compression_goes_on_while_a_pair_pays_for_its_rule():
+    rng = np.random.default_rng(2)
+    for ids in (np.tile(rng.permutation(3_000), 4), rng.integers(0, 40, 20_000), np.zeros(1_000, np.int64), np.arange(3)):
+        block = token_files.compress(ids)
+        assert token_files.decompress(block).tolist() == ids.tolist()
+        left, counts = np.frombuffer(block["sequence"], "<u4").tolist(), Counter()
+        last = None
+        for pair in zip(left, left[1:]):
+            last = None if pair == last else pair
+            counts[last] += last is not None
+        assert max(counts.values(), default=0) < 4
+
+
 def test_packing_is_gapless_and_tight(docs):
     rows = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), size=64).collect()
     by_sequence = {}

@@ -3,8 +3,8 @@
 Documents are encoded, ended by an end id, and written in ascending id order.
 A shard holds whole documents; its ids are compressed in blocks of about a million.
 In each block, Re-Pair replaces frequent pairs of ids by new symbols again and
-again. A pass replaces the most frequent pairs together, from left to right where
-they overlap. Stored are the two sides of every rule, how many ids each symbol
+again, until no pair saves more than its rule takes. A pass replaces the most frequent
+pairs together, from left to right where they overlap. Stored are the two sides of every rule, how many ids each symbol
 expands to, and the remaining sequence. The running sum of those lengths finds any
 range of ids without decoding what stands before it.
 
@@ -27,10 +27,9 @@ from tillstar.llm.common import id_and_text, prepare
 from tillstar.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 20
-MIN_PAIR_COUNT = 24
+# A rule is stored as three numbers and saves one for each pair that it replaces.
+MIN_PAIR_COUNT = 4
 RULES_PER_PASS = 4096
-MAX_PASSES = 8
-MIN_SAVING = 0.03
 
 BLOCK = "struct<n_ids: bigint, first_rule: bigint, left: binary, right: binary, expands_to: binary, sequence: binary>"
 SHARD_SCHEMA = f"part int, shard int, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>, blocks array<{BLOCK}>"
@@ -44,17 +43,21 @@ def compress(ids: np.ndarray) -> dict:
     sequence = ids.astype(np.uint64)
     first_rule = int(sequence.max()) + 1 if len(sequence) else 0
     left, right = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    for _ in range(MAX_PASSES):
-        if len(sequence) < 2:
-            break
+    apart = False
+    while len(sequence) > 1:
         pairs = (sequence[:-1] << np.uint64(32)) | sequence[1:]
-        ordered = np.sort(pairs)
+        # A run of one symbol holds half as many pairs as neighbours.
+        number = np.arange(len(pairs))
+        head = np.maximum.accumulate(np.where(np.diff(pairs, prepend=~pairs[:1]) != 0, number, 0))
+        ordered = np.sort(pairs[(number - head) % 2 == 0])
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(starts, append=len(ordered))
         frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_PER_PASS]]
-        if not len(frequent) or counts[frequent].sum() < MIN_SAVING * len(sequence):
+        if not len(frequent):
             break
+        if apart:
+            frequent = frequent[_without_overlaps(ordered[starts[frequent]])]
         chosen = np.sort(ordered[starts[frequent]])
         sides = np.zeros((2, int(sequence.max()) + 1), bool)
         sides[0, chosen >> np.uint64(32)] = True
@@ -69,6 +72,10 @@ def compress(ids: np.ndarray) -> dict:
         head = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, number, 0))
         taken = (number - head) % 2 == 0
         at, rule = at[taken], rule[taken]
+        # Pairs that lost too many places to others have no rule, or not yet.
+        pays = np.bincount(rule, minlength=len(chosen)) >= MIN_PAIR_COUNT
+        apart = apart or 2 * pays.sum() < len(chosen)
+        at, rule, chosen = at[pays[rule]], (np.cumsum(pays) - 1)[rule[pays[rule]]], chosen[pays]
         sequence[at] = (first_rule + len(left) + rule).astype(np.uint64)
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
@@ -80,6 +87,18 @@ def compress(ids: np.ndarray) -> dict:
     return block | {name: a.astype("<u4").tobytes() for name, a in arrays.items()}
 
 
+def _without_overlaps(pairs: np.ndarray) -> list[int]:
+    """Places of pairs, the first among them, of which none can begin where another ends."""
+    lefts, rights, kept = set(), set(), []
+    for n, pair in enumerate(pairs.tolist()):
+        a, b = pair >> 32, pair & 0xFFFFFFFF
+        if a not in rights and b not in lefts and (a != b or not n):
+            lefts.add(a)
+            rights.add(b)
+            kept.append(n)
+    return kept
+
+
 def _expansion_lengths(first_rule: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Ids that each rule stands for. A rule's sides are ids or earlier rules."""
     lengths = np.zeros(len(left), np.int64)
