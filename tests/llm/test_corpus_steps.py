@@ -218,6 +218,13 @@ def test_leaks(spark, docs):
     assert {r["doc_id"] for r in leak_search.drop_leaked(frame(spark, texts), benchmark).collect()} == {3, 4, 5}
 
 
+def test_leaks_of_items_with_few_words(spark):
+    benchmark = spark.createDataFrame([(0, "Red fox"), (1, "one two three four"), (2, "lone")], "item_id bigint, text string")
+    texts = ["a b c d e red  FOX f", "one two three four", "x one two three four", "red a fox", "lone", "red foxes and one two three"]
+    found = leak_search.find_leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (1, 1), (2, 1), (4, 2)]
+
+
 def test_severity_orders_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(words(rng, 40) + " vile" * (i % 3) + " " + words(rng, 5), i % 3) for i in range(300)]

@@ -28,19 +28,29 @@ MIN_HITS = 3
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all five-word windows, A to Z in lower case; the whole text if shorter."""
+def lower_words(text: Column) -> Column:
+    """The words of a text, A to Z in lower case."""
     lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), UPPER, UPPER.lower())
-    words = F.array_remove(F.split(lower, SPACE_PATTERN), "")
+    return F.array_remove(F.split(lower, SPACE_PATTERN), "")
+
+
+def shingle_hashes(text: Column, shorter: tuple[int, ...] = ()) -> Column:
+    """Hashes of all five-word windows; the whole text if it has fewer words.
+
+    Windows of as many words as ``shorter`` lists come on top.
+    """
 
     def windows(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS)
         whole = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
-        return F.when(F.size(w) < SHINGLE_WORDS, whole).otherwise(
-            F.transform(starts, lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE_WORDS))))
-        )
 
-    return bind(words, windows)
+        def runs(n: int, otherwise: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.size(w) - n)
+            return F.when(F.size(w) < n, otherwise).otherwise(F.transform(starts, lambda i: F.xxhash64(*(w[i + k] for k in range(n)))))
+
+        found = runs(SHINGLE_WORDS, whole)
+        return F.concat(found, *(runs(n, F.array().cast("array<bigint>")) for n in shorter)) if shorter else found
+
+    return bind(lower_words(text), windows)
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
@@ -71,12 +81,16 @@ def find_leaks(
         .where(F.size("shingles") > 0),
         "benchmark-shingles",
     )
+    # An item of fewer than five words is one short window, to be found inside longer texts too.
+    n_words = F.size(lower_words(F.col(item_text_col)))
+    lengths = benchmark.select(n_words.alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect()
+    shorter = tuple(sorted(r["n"] for r in lengths))
     sketches = saved(item_sketches(items), "benchmark-sketches")
     if sketches.count() <= MAX_BROADCAST_ROWS:
         sketches = F.broadcast(sketches)
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    hits = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle")).join(sketches, "shingle")
+    hits = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shorter)).alias("shingle")).join(sketches, "shingle")
     candidates = saved(
         hits.groupBy("doc_id", "item_id", "needed")
         .agg(F.count_distinct("shingle").alias("found"))
@@ -85,7 +99,7 @@ def find_leaks(
         "leak-candidates",
     )
     pairs = candidates.join(items, "item_id").join(texts, "doc_id")
-    shared = F.size(F.array_intersect("shingles", shingle_hashes(F.col("text"))))
+    shared = F.size(F.array_intersect("shingles", shingle_hashes(F.col("text"), shorter)))
     return (
         pairs.select("doc_id", "item_id", (shared / F.size("shingles")).alias("containment"))
         .groupBy("doc_id", "item_id")
