@@ -3,14 +3,16 @@
 Every document becomes a set of word shingles. Documents with equal sets are one
 class, represented by the smallest id, before anything else happens; a thousand
 copies therefore cost as much as one. Representatives get a signature of many
-universal-hash minima. Those that share a band of minima meet in a bucket. In a
-bucket, members are compared with a centre instead of with each other, so a large
-group of near copies costs one comparison for each member. The signatures sort out
-hopeless pairs, and the full sets decide. Members that remain apart from others of
-their bucket are compared again: with all of them in small buckets, with further
-centres in large ones until that finds no more links. What is still apart in a large
-bucket is then compared in full, block by block, so that no link depends on the
-choice of centres.
+universal-hash minima. Those that share a band of minima meet in a bucket, where each
+is first compared with one centre, so a large group of near copies costs one
+comparison for each member. The signatures sort out hopeless pairs, and the full sets
+decide.
+
+Members of a bucket that are still in different components are then compared in full,
+once: pair by pair in small buckets, block by block in large ones. Before that, a count
+of shingles leaves out the members of large buckets that cannot have a partner in
+another component. No link depends on the choice of centres, and the number of steps
+does not grow with the data.
 """
 
 from __future__ import annotations
@@ -88,10 +90,11 @@ def _summaries(shingle_words: int):
 
 
 class _Comparison:
-    """Decides which pairs of class representatives are linked."""
+    """Decides which class representatives are linked. ``signed`` has the signature of
+    each, ``sets`` the full shingle sets of those that can have a partner."""
 
-    def __init__(self, texts: DataFrame, signed: DataFrame, shingle_words: int, percent: int):
-        self.texts, self.signed, self.words, self.percent = texts, signed, shingle_words, percent
+    def __init__(self, signed: DataFrame, sets: DataFrame, percent: int):
+        self.signed, self.sets, self.percent = signed, sets, percent
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Of the pairs (u, v), those similar enough."""
@@ -99,7 +102,7 @@ class _Comparison:
         a = self.signed.select(F.col("doc_id").alias("u"), F.col("signature").alias("a"))
         b = self.signed.select(F.col("doc_id").alias("v"), F.col("signature").alias("b"))
         agreeing = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-        likely = saved(pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v"), "likely-pairs")
+        likely = pairs.distinct().join(a, "u").join(b, "v").where(agreeing >= MIN_AGREEING).select("u", "v")
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -111,41 +114,49 @@ class _Comparison:
                     keep.append(100 * shared >= percent * (len(merged) - shared))
                 yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-        sets = self.sets(likely.select(F.col("u").alias("doc_id")).union(likely.select("v")).distinct())
-        a = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
-        b = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
+        a = self.sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
+        b = self.sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
         return saved(likely.join(a, "u").join(b, "v").mapInArrow(confirm, "u bigint, v bigint"), "links")
 
-    def sets(self, ids: DataFrame) -> DataFrame:
-        """The shingles of the documents ``ids``, as ascending 64-bit hashes."""
-        size = self.words
+    def within_reach(self, members: DataFrame) -> DataFrame:
+        """Of the members (doc_id, component), those that can be linked with another component.
 
-        def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    rows = batch.slice(at, 512)
-                    sets = shingle_sets(rows["text"].to_pylist(), size)
-                    columns = [rows["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "shingles"])
-
-        chosen = self.texts.join(ids, "doc_id").dropDuplicates(["doc_id"])
-        return saved(chosen.mapInArrow(to_sets, "doc_id bigint, size bigint, shingles binary"), "shingle-sets")
+        A link needs ``percent`` of the member's own shingles in one text of another
+        component, so at least that many must occur in other components at all.
+        """
+        percent = self.percent
 
-    def links_in_large_buckets(self, apart: DataFrame) -> DataFrame:
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 64):
+                    rows = batch.slice(at, 64)
+                    sets = [np.frombuffer(x.as_buffer(), np.int64) for x in rows["shingles"]]
+                    row = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+                    columns = [rows[name].take(row) for name in ("doc_id", "component", "size")] + [pa.array(np.concatenate(sets))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "component", "size", "shingle"])
+
+        schema = "doc_id bigint, component bigint, size bigint, shingle bigint"
+        single = members.join(self.sets, "doc_id").select("doc_id", "component", "size", "shingles").mapInArrow(spell_out, schema)
+        shared = single.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        found = single.join(shared.select("shingle"), "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
+        return found.where(100 * F.col("shared") >= percent * F.col("size")).select("doc_id")
+
+    def links_in_large_buckets(self, large: DataFrame) -> DataFrame:
         """Links between different components that share a large bucket, found in full.
 
         Of two such members, at least one is outside the bucket's largest component.
         Blocks of those outside meet blocks of all members, each two blocks in a group of
         their own. A member's link to another component is given once for each group.
         """
-        large = apart.where(F.col("members") > SMALL_BUCKET)
-        sets = self.sets(large.select("doc_id").distinct())
-        sized = large.join(sets.select("doc_id", "size"), "doc_id")
+        reach = saved(self.within_reach(large.select("doc_id", "component").distinct()), "within-reach")
+        sized = large.join(reach, "doc_id").join(self.sets.select("doc_id", "size"), "doc_id")
         parts = sized.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-        whole = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"))
+        whole = parts.groupBy("bucket").agg(
+            F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"), F.count("*").alias("components")
+        )
         member_blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
         outside_blocks = F.ceil((F.col("total") - F.col("largest.size")) / BLOCK_SHINGLES)
-        members = sized.join(whole, "bucket").select(
+        members = sized.join(whole.where("components > 1"), "bucket").select(
             "bucket", "doc_id", "component", member_blocks.alias("columns"), outside_blocks.alias("rows"),
             (F.col("component") != F.col("largest.component")).alias("outside"),
         )
@@ -155,9 +166,24 @@ class _Comparison:
         down = F.transform(F.sequence(F.lit(1), "columns"), lambda column: F.struct(own_row.alias("row"), column.alias("column")))
         met = F.explode(F.when(F.col("outside"), F.array_union(across, down)).otherwise(across)).alias("block")
         placed = members.select("bucket", "doc_id", "component", "outside", met)
-        blocks = placed.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "block")
+        blocks = placed.join(self.sets.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "block")
         percent = self.percent
-        return saved(blocks.applyInArrow(lambda block: _block_links(block, percent), "u bigint, v bigint"), "links")
+        return blocks.applyInArrow(lambda block: _block_links(block, percent), "u bigint, v bigint")
+
+
+def _shingle_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The shingles of the documents ``ids``, as ascending 64-bit hashes."""
+
+    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                sets = shingle_sets(rows["text"].to_pylist(), size)
+                columns = [rows["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "shingles"])
+
+    chosen = texts.join(ids, "doc_id").dropDuplicates(["doc_id"])
+    return saved(chosen.mapInArrow(to_sets, "doc_id bigint, size bigint, shingles binary"), "shingle-sets")
 
 
 def near_duplicate_groups(
@@ -190,22 +216,13 @@ def near_duplicate_groups(
     sizes = keys.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("centre")).where("members > 1")
     buckets = saved(keys.join(sizes, "bucket"), "buckets")
 
-    comparison = _Comparison(texts, signed, shingle_words, percent)
+    sets = _shingle_sets(texts, buckets.select("doc_id").distinct(), shingle_words)
+    comparison = _Comparison(signed, sets, percent)
     links = comparison.links(buckets.where("doc_id <> centre").select(F.col("doc_id").alias("u"), F.col("centre").alias("v")))
-    turn = 0
-    while True:
-        groups = saved(connected_components(links), "groups")
-        apart = _members_apart(buckets, groups)
-        pairs = _pairs_with_centres(apart, turn)
-        if turn == 0:
-            pairs = pairs.union(_pairs_in_small_buckets(apart))
-        more = comparison.links(pairs)
-        if more.isEmpty():
-            break
-        links, turn = saved(links.union(more), "links"), turn + 1
-    more = comparison.links_in_large_buckets(apart)
-    if not more.isEmpty():
-        groups = saved(connected_components(links.union(more)), "groups")
+    groups = saved(connected_components(links), "groups")
+    apart = _members_apart(buckets, groups)
+    more = comparison.links(_pairs_in_small_buckets(apart)).union(comparison.links_in_large_buckets(apart.where(F.col("members") > SMALL_BUCKET)))
+    groups = _joined_groups(groups, more)
 
     groups = groups.select(F.col("node").alias("representative"), "component")
     grouped = classes.join(groups, "representative", "left").select("digest", F.coalesce("component", "representative").alias("component"))
@@ -236,13 +253,15 @@ def _pairs_in_small_buckets(apart: DataFrame) -> DataFrame:
     return a.join(b, "bucket").where("u > v and a <> b").select("u", "v")
 
 
-def _pairs_with_centres(apart: DataFrame, turn: int) -> DataFrame:
-    """Members of large buckets with one of another component, another one each turn."""
-    large = apart.where(F.col("members") > SMALL_BUCKET)
-    order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")
-    centres = large.groupBy("bucket").agg(F.min(order).alias("centre"))
-    pairs = large.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
-    return pairs.select(F.greatest("doc_id", "centre.doc_id").alias("u"), F.least("doc_id", "centre.doc_id").alias("v"))
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after further links, which join whole components."""
+    at = [groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")) for end in ("u", "v")]
+    ends = [F.coalesce(f"{end}_component", end).alias(end) for end in ("u", "v")]
+    joined = connected_components(links.join(at[0], "u", "left").join(at[1], "v", "left").select(*ends))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    moved = groups.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+    new = joined.join(groups.select("component").distinct(), "component", "left_anti")
+    return moved.union(new.select(F.col("component").alias("node"), F.col("joined").alias("component")))
 
 
 def _block_links(block: pa.Table, percent: int) -> pa.Table:
