@@ -21,8 +21,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # Labelled documents that a classifier is fitted on, at most.
 LABELLED_ROWS = 20_000
-# Expected severity from which a document counts as toxic.
-TOXIC_FROM = 0.5
+# Expected severity from which a document counts as toxic, chosen on labelled documents
+# that the model was not fitted on.
+TOXIC_FROM = 0.3
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from tillstar.llm.common import prepare, saved
 _WORD = re.compile(r"[^\W\d_]+")
 MAX_FEATURES = 2_000
 MIN_TEXTS = 8
-STEM_LETTERS = 5
+# How surely a word's share of toxic and clean texts must differ, in standard errors.
+MIN_Z = 3
+STEM_LETTERS = (4, 5, 7)
 
 
 def word_counts(text: str | None) -> Counter:
@@ -34,8 +36,9 @@ def word_counts(text: str | None) -> Counter:
     words = Counter(_WORD.findall((text or "").lower()))
     stems = Counter()
     for word, n in words.items():
-        if len(word) > STEM_LETTERS:
-            stems[word[:STEM_LETTERS] + "-"] += n
+        for letters in STEM_LETTERS:
+            if len(word) > letters:
+                stems[word[:letters] + "-"] += n
     return words + stems
 
 
@@ -52,7 +55,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400, penalty: float = 2e-5
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400, penalty: float = 5e-4
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for a sparse matrix given by its entries.
 
@@ -103,7 +106,7 @@ def telling_words(labelled: DataFrame, label: str, limit: int = MAX_FEATURES) ->
         return []
     p, q = (F.col("marked") + 0.5) / n["marked"], (F.col("clean") + 0.5) / n["clean"]
     z = F.abs(p - q) / F.sqrt(p / n["marked"] + q / n["clean"])
-    rows = totals.where((F.col("word") != "") & (F.col("clean") + F.col("marked") >= MIN_TEXTS) & (z > 4)).orderBy(z.desc(), "word").limit(limit)
+    rows = totals.where((F.col("word") != "") & (F.col("clean") + F.col("marked") >= MIN_TEXTS) & (z > MIN_Z)).orderBy(z.desc(), "word").limit(limit)
     return [r["word"] for r in rows.select("word").collect()]
 
 
@@ -111,8 +114,8 @@ def fit_severity(labelled: DataFrame, label: str, grades: int = 3) -> SeverityMo
     """Fit the model on labelled texts, a bounded sample of one row for each text.
 
     A label above 0 marks a toxic text. Labels that only say so are spread over
-    ``grades`` grades by how much of the text is made of words typical of toxic
-    ones; labels above 1 are grades already. Rows without a label are left out.
+    ``grades`` grades of equal size by how toxic a first fit finds the texts; labels
+    above 1 are grades already. Rows without a label are left out.
     Without texts of both kinds, every text has severity 0.
     """
     prepare(labelled.sparkSession)
@@ -128,22 +131,22 @@ def fit_severity(labelled: DataFrame, label: str, grades: int = 3) -> SeverityMo
             for text, grade in zip(batch["text"].to_pylist(), batch[label].to_pylist()):
                 counts = word_counts(text)
                 known = sorted(number[w] for w in counts.keys() & number.keys())
-                out.append((int(grade), counts.total(), known, [counts[words[i]] for i in known]))
-            types = (pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["grade", "total", "known", "counts"])
+                out.append((int(grade), known, [counts[words[i]] for i in known]))
+            types = (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["grade", "known", "counts"])
 
-    found = labelled.mapInArrow(features, "grade int, total bigint, known array<int>, counts array<bigint>").collect()
+    found = labelled.mapInArrow(features, "grade int, known array<int>, counts array<bigint>").collect()
     found.sort()
     entries = [(i, c, n) for i, r in enumerate(found) for c, n in zip(r["known"], r["counts"])]
     rows, columns, counts = np.array(entries, np.int64).reshape(-1, 3).T
     values = 1 + np.log(counts)
     grade = np.array([r["grade"] for r in found])
     if grade.max() == 1 and grades > 1:
-        # The first fit tells which words are toxic; their share then grades the toxic texts.
+        # Grades that follow the same score as the model leave room between clean and mild texts.
         weights, _ = fit_cumulative_link(rows, columns, values, grade, len(words))
-        share = np.bincount(rows, counts * (weights[columns] > 0), len(found)) / np.array([max(1, r["total"]) for r in found])
-        cuts = np.quantile(share[grade == 1], np.arange(1, grades) / grades)
-        grade = np.where(grade == 1, 1 + np.searchsorted(cuts, share, "right"), 0)
+        score = np.bincount(rows, values * weights[columns], len(found))
+        cuts = np.quantile(score[grade == 1], np.arange(1, grades) / grades)
+        grade = np.where(grade == 1, 1 + np.searchsorted(cuts, score, "right"), 0)
     weights, thresholds = fit_cumulative_link(rows, columns, values, grade, len(words))
     return SeverityModel({w: float(x) for w, x in zip(words, weights)}, tuple(map(float, thresholds)))
 
