@@ -1,8 +1,8 @@
 """The corpus steps applied to a folder of tables, each over the whole table.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<name>.parquet``, and
-returns one row for each document, page or piece.
+``documents``, ``pages``, ``labels``, ``embeddings`` and ``benchmark`` as
+``<name>.parquet``, and returns one row for each document, page, piece or match.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import byte_repeats, lattice_lm, leak_search, near_duplicates, packing, page_text, quality_rules, severity, token_files, url_rules
+from tillstar.llm import byte_repeats, hard_negatives, lattice_lm, leak_search, lexical_search, near_duplicates, packing, page_text
+from tillstar.llm import quality_rules, severity, source_mix, token_files, url_rules
 from tillstar.llm.common import saved, tokenizer_file
 from tillstar.session import new_run_folder
 
@@ -116,3 +117,27 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), size=2048)
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hundredth embedding and its nearest rows of the same label, the nearest
+    rows of other labels that score clearly lower.
+
+    Components are rounded down to 256ths, so that scores are whole numbers. Every
+    seventh row moves on to the next of ten labels, which stands for wrong labels.
+    """
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rounded = lambda x: F.floor(256 * x).cast("double")
+    vectors = hard_negatives.usable_vectors(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", wrong, rounded)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0, positives=5, negatives=10, low=30, high=90)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    in_turn = lambda names: [(5, 2, 1)[i % 3] for i in range(len(names))]
+    return source_mix.mix_sources(table(spark, tables_dir, "documents"), in_turn).taken()
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=50)
