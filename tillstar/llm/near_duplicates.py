@@ -119,7 +119,7 @@ class _Comparison:
         return saved(likely.join(a, "u").join(b, "v").mapInArrow(confirm, "u bigint, v bigint"), "links")
 
     def within_reach(self, members: DataFrame) -> DataFrame:
-        """Of the members (doc_id, component), those that can be linked with another component.
+        """Of the members (doc_id, component), those that can be linked with another component, with their size.
 
         A link needs ``percent`` of the member's own shingles in one text of another
         component, so at least that many must occur in other components at all.
@@ -139,7 +139,7 @@ class _Comparison:
         single = members.join(self.sets, "doc_id").select("doc_id", "component", "size", "shingles").mapInArrow(spell_out, schema)
         shared = single.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         found = single.join(shared.select("shingle"), "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
-        return found.where(100 * F.col("shared") >= percent * F.col("size")).select("doc_id")
+        return found.where(100 * F.col("shared") >= percent * F.col("size")).select("doc_id", "size")
 
     def links_in_large_buckets(self, large: DataFrame) -> DataFrame:
         """Links between different components that share a large bucket, found in full.
@@ -148,8 +148,7 @@ class _Comparison:
         Blocks of those outside meet blocks of all members, each two blocks in a group of
         their own. A member's link to another component is given once for each group.
         """
-        reach = saved(self.within_reach(large.select("doc_id", "component").distinct()), "within-reach")
-        sized = large.join(reach, "doc_id").join(self.sets.select("doc_id", "size"), "doc_id")
+        sized = saved(large.join(self.within_reach(large.select("doc_id", "component").distinct()), "doc_id"), "within-reach")
         parts = sized.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
         whole = parts.groupBy("bucket").agg(
             F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"), F.count("*").alias("components")
