@@ -66,6 +66,8 @@ class Manifest:
     tags: list[str] = field(default_factory=list)
     # Months rewritten by the batch that produced this version.
     touched: list[int] = field(default_factory=list)
+    # Folder with the staged rows of that batch.
+    staged: str | None = None
 
     def to_json(self) -> str:
         return json.dumps(
@@ -74,6 +76,7 @@ class Manifest:
                 "months": {str(k): v for k, v in sorted(self.months.items())},
                 "tags": self.tags,
                 "touched": self.touched,
+                "staged": self.staged,
             }
         )
 
@@ -85,6 +88,7 @@ class Manifest:
             {int(k): v for k, v in d["months"].items()},
             list(d.get("tags", [])),
             [int(m) for m in d.get("touched", [])],
+            d.get("staged"),
         )
 
 
@@ -163,10 +167,15 @@ def prepare_batch(raw: DataFrame, observation: Observation | None = None) -> Dat
 
 
 class Ledger:
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    """A ledger below ``root``. With ``view`` (``database.name``), the current version can
+    be queried in SQL under that name, and views over it follow each merge."""
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, view: str | None = None):
         self.spark = configure(spark)
+        self.staged: str | None = None
         self.root = root.rstrip("/")
         self.fs = Storage(spark)
+        self.view = view
         self.database = database or "tillstar_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
 
     # -- tables -----------------------------------------------------------
@@ -183,6 +192,28 @@ class Ledger:
         )
         self.fs.mkdirs(f"{self.root}/versions")
         self.fs.mkdirs(f"{self.root}/manifests")
+        if self.view and not self.spark.catalog.tableExists(self.view):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.view.split('.')[0]}")
+            self.show_current()
+
+    def show_current(self) -> None:
+        """Point the SQL view at the current version, in one statement.
+
+        The view names the folders of that version, so a query that has started
+        keeps reading the version it started with.
+        """
+        manifest = self.current()
+        months: dict[str, list[int]] = {}
+        for month, folder in sorted(manifest.months.items()):
+            months.setdefault(folder, []).append(month)
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in LEDGER_STORE_SCHEMA.fields if f.name in LEDGER_COLUMNS)
+        parts = [
+            f"SELECT {columns} FROM parquet.`{self.root}/versions/{folder}` WHERE ym IN ({', '.join(map(str, held))})"
+            for folder, held in months.items()
+        ]
+        nulls = ", ".join(f"NULL AS {name}" for name in LEDGER_COLUMNS)
+        parts = parts or [f"SELECT {columns} FROM (SELECT {nulls}) WHERE false"]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {' UNION ALL '.join(parts)}")
 
     def empty_staging(self) -> None:
         self.load_staging(self.spark.createDataFrame([], STAGING_SCHEMA))
@@ -196,6 +227,7 @@ class Ledger:
         """
         folder = f"{self.root}/staged/{uuid.uuid4().hex}"
         batch.select(*STAGING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(folder)
+        self.staged = folder
         self.spark.sql(f"ALTER TABLE {self.staging_table} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.staging_table)
         return self.spark.read.schema(STAGING_SCHEMA).parquet(folder)
@@ -285,7 +317,7 @@ class Ledger:
             for m in months:
                 new_months[m] = folder
         tags = (base.tags + [tag])[-1000:] if tag is not None else base.tags
-        if self.publish(Manifest(report.version, new_months, tags, months)):
+        if self.publish(Manifest(report.version, new_months, tags, months, self.staged)):
             return True
         if months:
             self.fs.delete_tree(f"{self.root}/versions/{folder}")
@@ -311,8 +343,43 @@ class Ledger:
         new = self.fs.write_new_text(f"{self.root}/manifests/v{manifest.version:06d}.json", manifest.to_json())
         if new:
             log.info("published ledger version %d", manifest.version)
+            if self.view:
+                self.show_current()
         return new
 
+    def history(self) -> list[Manifest]:
+        """The manifests of all versions, oldest first."""
+        names = [n for n in self.fs.list_names(f"{self.root}/manifests") if n.startswith("v") and n.endswith(".json")]
+        return [Manifest.from_json(self.fs.read_text(f"{self.root}/manifests/{n}")) for n in sorted(names)]
+
+    def month_versions(self) -> DataFrame:
+        """Which months each version rewrote: year, month_number, version, inserted, updated,
+        ledger_rows, is_current and folder.
+
+        A month counts as rewritten when the version's batch has a row dated in it. Rows
+        without a date form a month of their own, without year and number.
+        """
+        out, before, current = None, Manifest(), self.current()
+        for manifest in self.history():
+            if manifest.touched:
+                batch = dedup_batch(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged)).select("unique_row_id", "ym")
+                known = self.read_store(before, manifest.touched).select(F.col("unique_row_id").alias("known"))
+                held = F.count("known")
+                changes = batch.join(known, F.col("unique_row_id") == F.col("known"), "left").groupBy("ym").agg((F.count("*") - held).alias("inserted"), held.alias("updated"))
+                stored = self.read_store(manifest, manifest.touched)
+                rows = stored.groupBy(year_month("InvoiceDate").cast("int").alias("ym")).agg(F.count("*").alias("ledger_rows"))
+                place = {m: (manifest.months[m], current.months.get(m) == manifest.months[m]) for m in manifest.touched}
+                folders = self.spark.createDataFrame([(m, manifest.version, now, f"{self.root}/versions/{f}/ym={m}") for m, (f, now) in place.items()], "ym int, version int, is_current boolean, folder string")
+                part = changes.join(rows, "ym").join(F.broadcast(folders), "ym")
+                out = part if out is None else out.unionByName(part)
+            before = manifest
+        if out is None:
+            schema = "year int, month_number int, version int, inserted bigint, updated bigint, ledger_rows bigint, is_current boolean, folder string"
+            return self.spark.createDataFrame([], schema)
+        dated = lambda value: F.when(F.col("ym") > 0, value).cast("int")
+        year, month = dated(F.floor(F.col("ym") / 100)).alias("year"), dated(F.col("ym") % 100).alias("month_number")
+        return out.select(year, month, "version", "inserted", "updated", "ledger_rows", "is_current", "folder")
+
 
 def dedup_batch(batch: DataFrame) -> DataFrame:
     """Keep-last de-duplication of a prepared batch on its own (no ledger)."""

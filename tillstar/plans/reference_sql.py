@@ -242,3 +242,109 @@ REPEATED_FACT_TRANSACTIONS_SQL = f"""WITH {LEDGER}, {STG}
 SELECT transaction_id, count(*) AS n_records FROM fact_sales GROUP BY transaction_id HAVING count(*) > 1"""
 
 NIGHTLY_MONTHLY_REVENUE_SQL = MONTHLY_REVENUE_SQL.replace(LEDGER, TWO_DAY_LEDGER)
+
+_SALE = "NOT coalesce(starts_with(invoice_number, 'C'), false)"
+
+PRICE_HISTORY_SQL = f"""WITH {LEDGER}, {STG}
+SELECT product_code, unit_price, min(invoice_date), max(invoice_date)
+FROM stg WHERE {_SALE} AND unit_price IS NOT NULL GROUP BY ALL"""
+
+RETURNED_SALES_SQL = f"""WITH {LEDGER}, {STG},
+matched AS (
+  SELECT r.transaction_id, r.invoice_date AS returned, s.transaction_id AS sale, s.invoice_date AS sold
+  FROM (SELECT * FROM stg WHERE starts_with(invoice_number, 'C')) r
+  LEFT JOIN (SELECT * FROM stg WHERE {_SALE}) s
+    ON r.customer_id = s.customer_id AND r.product_code = s.product_code AND s.invoice_date <= r.invoice_date
+  QUALIFY row_number() OVER (PARTITION BY r.transaction_id ORDER BY s.invoice_date DESC NULLS LAST, s.transaction_id) = 1
+)
+SELECT transaction_id, sale, CAST(date_diff('day', CAST(sold AS DATE), CAST(returned AS DATE)) AS INTEGER) FROM matched"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH {LEDGER}, {STG},
+basket AS (SELECT DISTINCT invoice_number, product_code FROM stg WHERE {_SALE} AND invoice_number IS NOT NULL AND product_code IS NOT NULL),
+pair AS (
+  SELECT a.product_code, b.product_code AS other, count(*) AS baskets
+  FROM basket a JOIN basket b ON a.invoice_number = b.invoice_number AND a.product_code <> b.product_code GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY baskets DESC, other) AS rank FROM pair)
+SELECT product_code, CAST(rank AS INTEGER), other, baskets, baskets / (SELECT count(*) FROM basket b WHERE b.product_code = ranked.product_code)
+FROM ranked WHERE rank <= 5"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {LEDGER}, {STG},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM stg WHERE {_SALE} AND customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+placed AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM active)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER), count(*),
+       count(*) / (SELECT count(DISTINCT customer_id) FROM placed p WHERE p.cohort = placed.cohort)
+FROM placed GROUP BY cohort, month"""
+
+CUSTOMER_SCORES_SQL = f"""WITH {LEDGER}, {STG},
+customer AS (
+  SELECT customer_id, max(CAST(invoice_date AS DATE)) FILTER ({_SALE}) AS last_sale,
+         count(DISTINCT invoice_number) FILTER ({_SALE}) AS orders,
+         CAST(coalesce(sum({_money('total_amount')}), 0) AS DECIMAL(28,4)) AS revenue
+  FROM stg WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING last_sale IS NOT NULL
+)
+SELECT *, CAST(1 + floor(5 * (rank() OVER (ORDER BY last_sale) - 1) / count(*) OVER ()) AS INTEGER),
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / count(*) OVER ()) AS INTEGER),
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY revenue) - 1) / count(*) OVER ()) AS INTEGER)
+FROM customer"""
+
+LATE_LINES_SQL = """WITH landed AS (SELECT * FROM invoice_lines UNION ALL SELECT * FROM next_day_lines),
+named AS (
+  SELECT *, regexp_extract(source_file, '_[0-9]{8}_([0-9]{3})', 1) AS till,
+         TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS file_date
+  FROM landed WHERE InvoiceNo IS NOT NULL
+),
+invoice AS (
+  SELECT till, InvoiceNo, CAST(min(file_date) - CAST(min(InvoiceDate) AS DATE) AS INTEGER) AS delay_days, count(*) AS lines
+  FROM named WHERE till <> '' AND file_date IS NOT NULL GROUP BY till, InvoiceNo
+)
+SELECT till, delay_days, count(*), CAST(sum(lines) AS BIGINT) FROM invoice WHERE delay_days >= 1 GROUP BY ALL"""
+
+FILE_RECONCILIATION_SQL = f"""WITH landed AS (SELECT * FROM invoice_lines UNION ALL SELECT * FROM next_day_lines),
+kept AS ({KEPT.format(src='landed')}),
+placed AS (SELECT ingest_seq, row_number() OVER (PARTITION BY {FINGERPRINT} ORDER BY ingest_seq DESC) AS place FROM kept),
+judged AS (
+  SELECT source_file, place, CASE WHEN CustomerID IS NULL OR isnan(CustomerID) THEN 1 WHEN Quantity = 0 THEN 2 WHEN place IS NULL THEN 3 END AS rule
+  FROM landed LEFT JOIN placed USING (ingest_seq)
+)
+SELECT source_file, count(*), count(*) FILTER (rule = 1), count(*) FILTER (rule = 2), count(*) FILTER (rule = 3),
+       count(*) FILTER (place > 1), count(*) FILTER (place = 1)
+FROM judged GROUP BY source_file"""
+
+LEDGER_MONTH_VERSIONS_SQL = f"""WITH {LEDGER},
+{TWO_DAY_LEDGER.replace('ledger AS', 'later AS').replace('kept', 'kept2').replace('keyed', 'keyed2')},
+batch AS (
+  SELECT unique_row_id, InvoiceDate, unique_row_id IN (SELECT unique_row_id FROM ledger) AS known
+  FROM keyed2 WHERE ingest_seq IN (SELECT ingest_seq FROM next_day_lines)
+  QUALIFY row_number() OVER (PARTITION BY unique_row_id ORDER BY ingest_seq DESC) = 1
+),
+change AS (SELECT year(InvoiceDate) AS y, month(InvoiceDate) AS m, count(*) FILTER (NOT known) AS added, count(*) FILTER (known) AS updated FROM batch GROUP BY 1, 2),
+first AS (SELECT year(InvoiceDate) AS y, month(InvoiceDate) AS m, count(*) AS n FROM ledger GROUP BY 1, 2),
+last AS (SELECT year(InvoiceDate) AS y, month(InvoiceDate) AS m, count(*) AS n FROM later GROUP BY 1, 2)
+SELECT first.y, first.m, 1, n, 0, n, change.added IS NULL
+FROM first LEFT JOIN change ON first.y IS NOT DISTINCT FROM change.y AND first.m IS NOT DISTINCT FROM change.m
+UNION ALL
+SELECT change.y, change.m, 2, added, updated, n, true
+FROM change JOIN last ON change.y IS NOT DISTINCT FROM last.y AND change.m IS NOT DISTINCT FROM last.m"""
+
+_REST = FINGERPRINT.replace(f"{_num('Quantity')},", "")
+
+CORRECTED_QUANTITIES_SQL = f"""WITH {LEDGER},
+batch AS (
+  SELECT {FINGERPRINT} AS id, {_REST} AS rest, Quantity AS new_quantity FROM ({KEPT.format(src='next_day_lines')})
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingest_seq DESC) = 1
+),
+earlier AS (
+  SELECT {_REST} AS rest, count(*) AS lines, sum(Quantity) AS quantity, CAST(sum({_money('UnitPrice * Quantity')}) AS DECIMAL(28,4)) AS worth
+  FROM ledger GROUP BY 1
+)
+SELECT id, new_quantity, lines, quantity, worth FROM batch JOIN earlier USING (rest) WHERE id NOT IN (SELECT unique_row_id FROM ledger)"""
+
+MERGED_STAGING_VIEW_SQL = STAGED_TRANSACTIONS_SQL.replace(LEDGER, TWO_DAY_LEDGER)
+
+CHECKED_SALES_FACT_SQL = SALES_FACT_SQL.replace(LEDGER, TWO_DAY_LEDGER).replace(
+    "FROM ledger\n)", "FROM ledger WHERE StockCode IS NOT NULL AND InvoiceDate IS NOT NULL\n)", 1
+)

@@ -62,6 +62,16 @@ def stg_transactions(ledger: DataFrame, limit: int | None = None) -> DataFrame:
     return stg
 
 
+# :func:`stg_transactions` as SQL, for a view over a ledger that has a name in the catalog.
+STAGING_VIEW_SQL = f"""
+SELECT unique_row_id AS transaction_id, InvoiceNo AS invoice_number, StockCode AS product_code,
+       Description AS product_description, CAST(rint(Quantity) AS INT) AS quantity, InvoiceDate AS invoice_date,
+       CAST(UnitPrice AS {PRICE_TYPE.simpleString()}) AS unit_price,
+       CAST(CustomerID AS {CUSTOMER_ID_TYPE.simpleString()}) AS customer_id,
+       UnitPrice * Quantity AS total_amount, Country AS country
+FROM {{ledger}}"""
+
+
 def dim_customer_pairs(stg: DataFrame) -> DataFrame:
     """Distinct (customer number, country) pairs, before numbering."""
     return stg.select("customer_id", "country").distinct()

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.star import build_star, stg_transactions as stg_of
-from tillstar.plans.warehouse import exports_warehouse
+from tillstar.plans.ledger import Ledger
+from tillstar.plans.star import STAGING_VIEW_SQL, build_star, stg_transactions as stg_of
+from tillstar.plans.warehouse import exports_warehouse, read_exports, table_path
 from tillstar.session import new_run_folder
 
 # Rows in the opt-in test-run view.
@@ -65,3 +66,15 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales_by_id_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact with customers matched on number and country: one row per line."""
     return exports_warehouse(spark, tables_dir, match="id_country").star().table("fact_sales")
+
+
+def staging_view_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Define the staging view over ``sales.transactions`` once, merge the redelivery, and
+    query the view by name: it shows the ledger as it is after the merge."""
+    ledger = Ledger(spark, new_run_folder(spark, "live-ledger"), view="sales.transactions")
+    ledger.ensure_tables()
+    ledger.show_current()
+    ledger.ingest(read_exports(spark, table_path(tables_dir, "invoice_lines")))
+    spark.sql(f"CREATE OR REPLACE VIEW sales.stg_transactions AS {STAGING_VIEW_SQL.format(ledger='sales.transactions')}")
+    ledger.ingest(read_exports(spark, table_path(tables_dir, "next_day_lines")))
+    return spark.sql("SELECT * FROM sales.stg_transactions")
