@@ -89,3 +89,13 @@ def test_cleaning_audit_counts(spark):
 def test_surrogate_key_null_part(spark):
     df = spark.createDataFrame([("10003", None, "2")], "a string, b string, c string")
     assert df.select(surrogate_key("a", "b", "c")).first()[0] == "60524d45f264354e7dde85d425fb9019"
+
+
+def test_text_that_is_no_such_time_stops_the_job(spark):
+    from tillstar.functions.calendar import parse_timestamp
+
+    read = lambda text: spark.createDataFrame([(text,)], "t string").select(parse_timestamp("t", "M/d/yyyy H:mm")).first()[0]
+    assert read("12/1/2023 8:06") == dt.datetime(2023, 12, 1, 8, 6) and read(None) is None
+    for text in ("13/1/2023 8:06", "2/30/2024 8:06", "2024-02-03", "", "01/2/2024 8:06"):
+        with pytest.raises(Exception, match=f"'{text}'"):
+            read(text)

@@ -2,6 +2,8 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import types as T
+
 from tillstar.sources import archives, csv_drops
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -106,7 +108,7 @@ def test_csv_files_load_whole_or_not_at_all(spark):
     parsed = csv_drops.parse_typed(csv_drops.csv_files(df))
     rejected = csv_drops.rejected_files(parsed).collect()
     assert [r.path for r in rejected] == ["landing/csv/bad_resend.csv"] and "12 pcs" in rejected[0].error
-    rows = csv_drops.accepted_rows(parsed, csv_drops.rejected_files(parsed)).orderBy("line_no").collect()
+    rows = csv_drops.accepted_rows(parsed).orderBy("line_no").collect()
     assert [(r.source_path, r.line_no) for r in rows] == [("landing/csv/good.csv", 1), ("landing/csv/good.csv", 2)]
     assert rows[0].Description == '7" FRAME, OAK' and rows[1].Description == " spaced "
     assert rows[1].CustomerID is None and rows[1].Country == "Ré union"
@@ -118,3 +120,39 @@ def test_inferred_read_types_and_na(spark):
     out = csv_drops.read_csv_inferred(csv_drops.csv_files(landed(spark, [("d.csv", text)])))
     assert dict(out.dtypes)["a"] == "bigint" and dict(out.dtypes)["c"] == "double"
     assert sorted(((r.a, r.b) for r in out.collect()), key=str) == [(1, "x"), (None, "y")]
+
+
+HEADER_LINE = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+
+
+def test_each_faulty_file_is_rejected_alone(spark):
+    # Made-up CSV drops, each with a fault of its own but the last two.
+    line = "1,A,{0},{1},2025-05-11 11:10:00,1.5,7.0,{2}"
+    files = {
+        "suffix": [HEADER_LINE, line.format("MUG", "12d", "Spain")],
+        "latin": [HEADER_LINE, line.format("MUG", 1, "R\u00e9union").encode("latin-1")],
+        "order": ["StockCode,InvoiceNo," + HEADER_LINE.split(",", 2)[2], line.format("MUG", 1, "Spain")],
+        "short": [HEADER_LINE, "1,A,MUG,1"],
+        "stray": [HEADER_LINE, line.format('7" FRAME', 1, "Spain")],
+        "day": [HEADER_LINE, line.format("MUG", 1, "Spain").replace("05-11", "02-30")],
+        "quoted": ['"' + HEADER_LINE.replace(",", '","') + '"', line.format('"RED,\r\n""BIG"" MUG"', 2, '""')],
+        "empty": [HEADER_LINE],
+    }
+    encode = lambda part: part if isinstance(part, bytes) else part.encode()
+    rows = [(f"{name}.csv", b"\r\n".join(map(encode, lines)) + b"\r\n") for name, lines in files.items()]
+    parsed = csv_drops.parse_typed(csv_drops.csv_files(landed(spark, rows)))
+    errors = {r["path"][:-4]: r["error"] for r in csv_drops.rejected_files(parsed).collect()}
+    assert errors.keys() == {"suffix", "latin", "order", "short", "stray", "day"}
+    assert "Quantity cannot be 12d" in errors["suffix"] and "UTF-8" in errors["latin"]
+    kept = csv_drops.accepted_rows(parsed).collect()
+    assert [(r.source_path, r.line_no, r.Description, r.Quantity, r.Country) for r in kept] == [("quoted.csv", 1, 'RED,\r\n"BIG" MUG', 2.0, "")]
+
+
+def test_columns_are_found_by_name(spark):
+    files = [("a.csv", b"A,B,C\n1,2,x\n"), ("b.csv", b"B,A,D\n3,4,5\n,6,\n")]
+    table = csv_drops.csv_files(landed(spark, files))
+    out = csv_drops.read_csv_inferred(table)
+    assert sorted(map(tuple, out.select("A", "B", "C", "D").collect()), key=str) == [(1, 2, "x", None), (4, 3, None, 5), (6, None, None, None)]
+    schema = T.StructType([T.StructField("A", T.LongType()), T.StructField("D", T.DoubleType())])
+    rows = csv_drops.accepted_rows(csv_drops.parse_typed(table, schema, by_name=True)).orderBy("A").collect()
+    assert [(r.A, r.D) for r in rows] == [(1, None), (4, 5.0), (6, None)]

@@ -93,3 +93,15 @@ def year_month(ts) -> Column:
     """``yyyymm`` of a timestamp, 0 when it is null: the ledger's storage month."""
     ts = as_col(ts)
     return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
+
+
+def parse_timestamp(text, pattern: str) -> Column:
+    """The wall-clock time that a text states in ``pattern``, such as ``M/d/yyyy H:mm``.
+
+    A missing text gives null. Any other text must be exactly what the pattern writes for
+    some time; one that is not stops the job with an error that names it.
+    """
+    text = as_col(text)
+    time = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    wrong = F.raise_error(F.concat(F.lit(f"not a time of the form {pattern}: '"), text, F.lit("'"))).cast("timestamp_ntz")
+    return F.when(text.isNull(), F.lit(None)).when(F.coalesce(F.date_format(time, pattern) == text, F.lit(False)), time).otherwise(wrong)

@@ -19,6 +19,9 @@ from tillstar.sources import archives, csv_drops
 
 log = logging.getLogger(__name__)
 
+# Rejected files that are named in the log; the table of them has all.
+LOGGED_FILES = 100
+
 
 def run_database(run: str) -> str:
     """A catalog namespace private to one run folder."""
@@ -56,15 +59,15 @@ def decoded_workbooks(spark: SparkSession, landed: DataFrame, folder: str) -> Da
     return decoded
 
 
-def load_csv_drops(spark: SparkSession, landed: DataFrame, run: str, database: str) -> tuple[DataFrame, list]:
+def load_csv_drops(spark: SparkSession, landed: DataFrame, run: str, database: str) -> tuple[DataFrame, DataFrame]:
     """Load accepted CSV drops into an emptied staging table; report rejected
-    files. Returns the loaded staging table and the rejected (path, error)."""
-    parsed = csv_drops.parse_typed(csv_drops.csv_files(landed))
-    rejected = [(r["path"], r["error"]) for r in csv_drops.rejected_files(parsed).collect()]
-    for path, error in rejected:
-        log.warning("rejected %s: %s", path, error)
-    accepted = parsed.where(~F.col("path").isin([p for p, _ in rejected])) if rejected else parsed
-    rows = accepted.select(F.col("path").alias("source_path"), "line_no", *RAW_COLUMNS)
+    files. Returns the loaded staging table and the rejected files (path, error)."""
+    csv_drops.parse_typed(csv_drops.csv_files(landed)).write.parquet(f"{run}/csv_parsed")
+    parsed = spark.read.parquet(f"{run}/csv_parsed")
+    rejected = csv_drops.rejected_files(parsed)
+    for r in rejected.limit(LOGGED_FILES).collect():
+        log.warning("rejected %s: %s", r["path"], r["error"])
+    rows = csv_drops.accepted_rows(parsed)
     staging = csv_drops.CsvStaging(spark, f"{database}.csv_staging", f"{run}/csv_staging")
     return staging.load(rows), rejected
 
