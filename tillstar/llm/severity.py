@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,10 @@ MIN_Z = 3
 STEM_LETTERS = (4, 5, 7)
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:letters] + "-" for letters in STEM_LETTERS if len(word) > letters]
+
+
 def word_counts(text: str | None) -> Counter:
     """Words of letters in lower case, and the beginnings of longer ones.
 
@@ -36,9 +40,8 @@ def word_counts(text: str | None) -> Counter:
     words = Counter(_WORD.findall((text or "").lower()))
     stems = Counter()
     for word, n in words.items():
-        for letters in STEM_LETTERS:
-            if len(word) > letters:
-                stems[word[:letters] + "-"] += n
+        for stem in _stems(word):
+            stems[stem] += n
     return words + stems
 
 
@@ -53,6 +56,20 @@ class SeverityModel:
         score = sum(self.weights[w] * (1 + np.log(words[w])) for w in sorted(known))
         return float(sum(1 / (1 + np.exp(t - score)) for t in self.thresholds))
 
+    def expected_of(self, texts: Iterable[str | None]) -> list[float]:
+        """The expected grade of each text. Each different word is looked up once."""
+        weighed: dict[str, list[str]] = {}
+        out = []
+        for text in texts:
+            counts = Counter()
+            for word, n in Counter(_WORD.findall((text or "").lower())).items():
+                if word not in weighed:
+                    weighed[word] = [w for w in (word, *_stems(word)) if w in self.weights]
+                for w in weighed[word]:
+                    counts[w] += n
+            out.append(self.expected(counts))
+        return out
+
 
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400, penalty: float = 5e-4
@@ -161,6 +178,8 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
 
     @F.pandas_udf("double")
     def severity(texts):
-        return texts.map(lambda t: model.expected(word_counts(t)))
+        import pandas as pd
+
+        return pd.Series(model.expected_of(texts), dtype="float64")
 
     return docs.withColumn("severity", severity(F.col(text_col).cast("string")))
