@@ -57,16 +57,15 @@ class SeverityModel:
         return float(sum(1 / (1 + np.exp(t - score)) for t in self.thresholds))
 
     def expected_of(self, texts: Iterable[str | None]) -> list[float]:
-        """The expected grade of each text. Each different word is looked up once."""
-        weighed: dict[str, list[str]] = {}
+        """The expected grade of each text. Only words that begin like one with a weight are looked up."""
+        shortest = min(STEM_LETTERS)
+        begins = {w[:shortest] for w in self.weights}
         out = []
         for text in texts:
             counts = Counter()
-            for word, n in Counter(_WORD.findall((text or "").lower())).items():
-                if word not in weighed:
-                    weighed[word] = [w for w in (word, *_stems(word)) if w in self.weights]
-                for w in weighed[word]:
-                    counts[w] += n
+            for word in _WORD.findall((text or "").lower()):
+                if word[:shortest] in begins:
+                    counts.update(w for w in (word, *_stems(word)) if w in self.weights)
             out.append(self.expected(counts))
         return out
 
