@@ -60,15 +60,14 @@ def test_repeated_bytes_match_brute_force(docs, monkeypatch, crowded):
     assert len(rows) == docs.count()
     for r in rows:
         text = texts[r["doc_id"]]
-        gone = {i + k for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1 for k in (range(400) if i % 100 == 0 else (0, 399))}
+        gone = bytearray(len(text))
         for i in range(len(text) - 399):
             if seen[text[i : i + 400]] > 1:
-                gone.update((i, i + 399))
+                gone[i : i + 400] = b"\1" * 400
         covered = bytearray(len(text))
         for s in r["removed_spans"]:
             covered[s["start"] : s["end"]] = b"\1" * (s["end"] - s["start"])
-        assert all(covered[i] for i in gone)
-        assert sum(covered) == 0 or sum(covered) >= 400
+        assert covered == gone
         assert bytes(r["kept_bytes"]) == bytes(b for b, c in zip(text, covered) if not c)
 
 
@@ -291,3 +290,18 @@ def test_stages_take_empty_tables_and_odd_rows(spark, sf001, stage):
     rows = spark.createDataFrame([(None, "no id", None, None, None), (1, None, None, None, 3), (1, "again", "en", None, None)], SCHEMA)
     assert stage(spark, rows, sf001).count() == 3
     assert stage(spark, rows.limit(0), sf001).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    text = " ".join(f"p{i}" for i in range(60))
+    names = ["found", "judged_url", "_words", "_lines", "cut", "row", "starts"]
+    schema = "doc_id bigint, text string, url string, " + ", ".join(f"{n} int" for n in names)
+    table = spark.createDataFrame([(i, text, "http://a.org/", *range(len(names))) for i in range(2)], schema)
+    judged = url_rules.judge_urls(table, spark.createDataFrame(jobs.CRAWL_RULES, url_rules.RULE_SCHEMA))
+    counted = quality_rules.text_statistics(table)
+    cut = word_repeats.remove_passages(table, words=51)
+    for out in (judged, counted, cut):
+        rows = out.collect()
+        assert [[r[n] for n in names] for r in rows] == [list(range(len(names)))] * 2
+    assert {r["verdict"] for r in judged.collect()} == {"allow"}
+    assert {r["n_words"] for r in counted.collect()} == {60} and {r["text"] for r in cut.collect()} == {""}

@@ -50,6 +50,14 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, led by as many underscores as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def bind(value: Column, use) -> Column:
     """``use(value)`` with the value computed once for each row.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import SPACE_PATTERN, bind, prepare
+from tillstar.llm.common import SPACE_PATTERN, bind, free_name, prepare
 
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
@@ -70,22 +70,23 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     has_word = r"[^\x20\x09-\x0D]"
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word))
     count = lambda pattern: F.length(F.regexp_replace(text, pattern, "")).cast("bigint")
+    all_words, all_lines = free_name("_words", docs.columns), free_name("_lines", docs.columns)
     parts = docs.select(
         *kept,
-        words.alias("_words"),
-        lines.alias("_lines"),
+        words.alias(all_words),
+        lines.alias(all_lines),
         count(r"[^#*$%&|<>]+").alias("n_symbols"),
         count(r"[^\p{Lu}]+").alias("n_capitals"),
     )
     return parts.select(
         *kept,
-        F.size("_words").cast("bigint").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
+        F.size(all_words).cast("bigint").alias("n_words"),
+        F.length(F.array_join(all_words, "")).cast("bigint").alias("word_chars"),
         "n_symbols",
         "n_capitals",
-        F.size("_lines").cast("bigint").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("_words")).cast("bigint").alias("n_repeat_words"),
+        F.size(all_lines).cast("bigint").alias("n_lines"),
+        (F.size(all_lines) - F.size(F.array_distinct(all_lines))).cast("bigint").alias("n_dup_lines"),
+        _repeated_words(F.col(all_words)).cast("bigint").alias("n_repeat_words"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.common import UPPER, prepare
+from tillstar.llm.common import UPPER, free_name, prepare
 
 HASH_PREFIX_HEX = 8
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -83,14 +83,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     )
     added = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c.lower() not in added]
+    own, found = free_name("judged_url", pages.columns), free_name("found", pages.columns)
     return (
-        pages.withColumn("judged_url", url)
-        .join(decided, "judged_url", "left")
+        pages.withColumn(own, url)
+        .join(decided.select(F.col("judged_url").alias(own), F.col("found").alias(found)), own, "left")
         .select(
             *kept,
-            url_host(F.col("judged_url")).alias("host"),
-            url_path(F.col("judged_url")).alias("path"),
-            F.col("found.rule").alias("rule"),
-            F.coalesce("found.verdict", F.lit(default)).alias("verdict"),
+            url_host(F.col(own)).alias("host"),
+            url_path(F.col(own)).alias("path"),
+            F.col(f"{found}.rule").alias("rule"),
+            F.coalesce(f"{found}.verdict", F.lit(default)).alias("verdict"),
         )
     )
