@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import os
 import random
 import re
 import zlib
@@ -276,6 +277,26 @@ def test_page_text(spark):
     assert found[98] == "" and found[99] == "Head\nOne two & b\nThree."
 
 
+def test_page_text_without_article_tag(spark):
+    pages = jobs.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "pages").orderBy("page_id").select("html").collect()
+    trained, others = pages[:100], pages[100:]
+    model = page_text.fit_pages(spark.createDataFrame([(i, r[0]) for i, r in enumerate(trained)], "page_id int, html string"))
+    kept = right = main = 0
+    for (html,) in others:
+        labels = [page_text.own_label(b) for b in page_text.read_blocks(html)]
+        found = model.main_text(page_text.read_blocks(html.replace("<article", "<div").replace("</article", "</div")))
+        kept, main = kept + sum(found), main + sum(labels)
+        right += sum(f and y for f, y in zip(found, labels))
+    assert right >= 0.95 * main and right >= 0.95 * kept
+
+
+def test_open_table_rows_and_list_items_end_where_the_next_begins():
+    blocks = page_text.read_blocks("<article><table>" + "<tr><td>a<td>b" * 50_000 + "</table><ul><li><p>c<li>d</ul><p>e")
+    assert len(blocks) == 100_003 and max(len(b.ancestors) for b in blocks) == 4
+    assert blocks[-1].ancestors == {("article", ""), ("p", "")}
+    assert len({id(b.ancestors) for b in page_text.read_blocks("<div>a" * 50_000)}) == 1
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = jobs.table(spark, sf001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -4,11 +4,13 @@ A page is read into leaf blocks: runs of text between block-level tags. Each blo
 features of its ancestors' tags, classes and ids, and of its text. The model weighs
 them together with the label of the block before, and Viterbi decoding picks the best
 labels for the whole page. It is trained on pages that say themselves where their
-article is; names and texts learned there also tell the two apart on other pages.
+article is. Each of them is also read a second time with its article tag and some of its
+other telling tags and names hidden, so that the model finds main text without them.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -27,13 +29,21 @@ _IN_HEAD = set("html head base basefont bgsound link meta noframes noscript scri
 _ARTICLE = {"article", "main"}
 _ASIDE = set("nav header footer aside form menu dialog".split())
 _ASIDE_NAMES = re.compile(r"\b(ad|ads|advert\w*|banner|breadcrumb\w*|comments?|cookie\w*|menu|nav|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*)\b")
-_CLOSED_BY_P = {"p"}
+# A tag whose end was left out ends where one of these begins, unless an outer one stands between.
+_ENDS = [
+    ({"li"}, {"li"}, {"ul", "ol", "menu"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"td", "th"}, {"td", "th"}, {"tr", "table"}),
+    ({"tr"}, {"tr"}, {"table"}),
+    ({"thead", "tbody", "tfoot"}, {"thead", "tbody", "tfoot"}, {"table"}),
+]
+_ENDED_BY = {tag: (ended, outer) for tags, ended, outer in _ENDS for tag in tags}
 
 
 @dataclass
 class Block:
     text: str
-    ancestors: tuple[tuple[str, str], ...]
+    ancestors: frozenset[tuple[str, str]]
     linked: int
 
 
@@ -42,7 +52,8 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        # Open tags, each with the block-level ones it stands in. Equal sets are stored once.
+        self.open: list[tuple[str, frozenset[tuple[str, str]]]] = []
         self.hidden = self.links = self.linked = 0
         self.parts: list[str] = []
         self.blocks: list[Block] = []
@@ -50,10 +61,21 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            ancestors = tuple(t for t in self.open if t[0] not in _INLINE)
-            self.blocks.append(Block(text, ancestors, self.linked))
+            self.blocks.append(Block(text, self._ancestors(), self.linked))
         self.parts, self.linked = [], 0
 
+    def _ancestors(self) -> frozenset[tuple[str, str]]:
+        return self.open[-1][1] if self.open else frozenset()
+
+    def _end_open(self, ended: set[str], outer: set[str] | None = None) -> None:
+        """End the nearest open tag of ``ended`` and what it holds, unless an outer one is nearer."""
+        for i in range(len(self.open) - 1, -1, -1):
+            tag = self.open[i][0]
+            if tag in ended:
+                return self._close(i)
+            if tag in outer if outer else tag not in _INLINE:
+                return None
+
     def _end_head(self) -> None:
         while self.open and self.open[-1][0] == "head":
             self._close(len(self.open) - 1)
@@ -65,18 +87,16 @@ class _Reader(HTMLParser):
             self.parts.append(" ")
         if tag not in _INLINE:
             self._end_block()
-            if tag in _CLOSED_BY_P or tag == "li":
-                # A new paragraph or list item ends an open one and what it holds.
-                for i in range(len(self.open) - 1, -1, -1):
-                    if self.open[i][0] == tag:
-                        self._close(i)
-                        break
-                    if self.open[i][0] not in _INLINE:
-                        break
+            self._end_open({"p"})
+            if tag in _ENDED_BY:
+                self._end_open(*_ENDED_BY[tag])
         if tag in _VOID:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        self.open.append((tag, names))
+        within = self._ancestors()
+        if tag not in _INLINE and (tag, names) not in within:
+            within |= {(tag, names)}
+        self.open.append((tag, within))
         self.hidden += tag in _HIDDEN
         self.links += tag == "a"
 
@@ -125,6 +145,15 @@ def own_label(block: Block) -> bool:
     return bool(tags & _ARTICLE) and not tags & _ASIDE and not any(_ASIDE_NAMES.search(names) for _, names in block.ancestors)
 
 
+def disguised(blocks: list[Block], rng: random.Random) -> list[Block]:
+    """A page's blocks as if it had no article tag, and only some of its other telling tags and names."""
+    shown: dict[tuple[str, str], tuple[str, str]] = {}
+    for tag, names in sorted({a for b in blocks for a in b.ancestors}):
+        plain = tag in _ARTICLE or (tag in _ASIDE and rng.random() < 0.5)
+        shown[tag, names] = ("div" if plain else tag, "" if rng.random() < 0.5 else names)
+    return [Block(b.text, frozenset(shown[a] for a in b.ancestors), b.linked) for b in blocks]
+
+
 @dataclass(frozen=True)
 class BlockModel:
     """Weights of features for main text, and of a label after another."""
@@ -181,8 +210,12 @@ def fit_pages(pages: DataFrame, rows: int = 400, id_col: str = "page_id", html_c
     """Train on up to ``rows`` pages that mark their article, chosen by a hash of their id."""
     marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
     chosen = marked.orderBy(F.xxhash64(id_col), id_col).select(html_col).limit(rows).collect()
-    read = [read_blocks(r[0]) for r in chosen]
-    return fit_blocks([[(features(b), own_label(b)) for b in blocks] for blocks in read])
+    rng, labelled = random.Random(0), []
+    for row in chosen:
+        blocks = read_blocks(row[0])
+        labels = [own_label(b) for b in blocks]
+        labelled += [[(features(b), y) for b, y in zip(seen, labels)] for seen in (blocks, disguised(blocks, rng))]
+    return fit_blocks(labelled)
 
 
 def extract_text(pages: DataFrame, model: BlockModel, html_col: str = "html") -> DataFrame:
