@@ -348,3 +348,39 @@ MERGED_STAGING_VIEW_SQL = STAGED_TRANSACTIONS_SQL.replace(LEDGER, TWO_DAY_LEDGER
 CHECKED_SALES_FACT_SQL = SALES_FACT_SQL.replace(LEDGER, TWO_DAY_LEDGER).replace(
     "FROM ledger\n)", "FROM ledger WHERE StockCode IS NOT NULL AND InvoiceDate IS NOT NULL\n)", 1
 )
+
+CUBE_SQL = f"""WITH {LEDGER}, {STG},
+timed AS (SELECT star.*, t.day_period FROM star LEFT JOIN dim_time t ON star.time_key = t.time_key)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(month_number) = 0 THEN 'month' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                                 CASE WHEN grouping(day_period) = 0 THEN 'day_period' END), ''), 'total') AS sliced_by,
+       year, month_number, country, day_period, {REVENUE} AS revenue, count(DISTINCT invoice_number) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines,
+       CAST({REVENUE} / nullif(count(DISTINCT invoice_number), 0) AS DOUBLE) AS average_order_value, count(DISTINCT customer_id) AS customers
+FROM timed GROUP BY CUBE ((year, month_number), country, day_period)"""
+
+
+def _record(*fields: str) -> str:
+    return "concat_ws(',', " + ", ".join(f"coalesce({f}, '')" for f in fields) + ")"
+
+
+def _quoted(column: str) -> str:
+    return f"""'"' || replace({column}, '"', '""') || '"'"""
+
+
+def _whole(column: str) -> str:
+    return f"CAST({column} AS VARCHAR)"
+
+
+LOAD_RECORDS_SQL = f"""WITH {LEDGER}, {STG}
+SELECT 'dim_customer', {_record(_whole('customer_key'), _whole('customer_id'), _quoted('country'))} FROM dim_customer
+UNION ALL
+SELECT 'dim_product', {_record(_quoted('product_key'), _quoted('product_code'), _quoted('product_description'),
+                               "rtrim(rtrim(CAST(product_price AS VARCHAR), '0'), '.')")} FROM dim_product
+UNION ALL
+SELECT 'dim_date', {_record(_whole('date_key'), _whole('date'), _whole('year'), _whole('month_number'), _quoted('month_name'), _whole('day_of_month'),
+                            _whole('day_of_year'), _whole('day_of_week_number'), _quoted('day_of_week_name'), _whole('quarter'))} FROM dim_date
+UNION ALL
+SELECT 'dim_time', {_record(_whole('time_key'), _quoted('time'), _whole('hour'), _whole('minute'), _whole('second'), _quoted('day_period'))} FROM dim_time
+UNION ALL
+SELECT 'fact_sales', {_record(_quoted('transaction_id'), _quoted('invoice_number'), _whole('date_key'), _whole('customer_key'), _quoted('product_key'),
+                              _whole('time_key'), _whole('quantity'), _num('CASE WHEN total_amount = 0 THEN 0 ELSE total_amount END'), _whole('is_return'))} FROM fact_sales"""
