@@ -122,6 +122,16 @@ def two_day_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.table()
 
 
+def withdraw_landing_file(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Merge both deliveries, then take one landing file back: the last one by name, if none is given."""
+    configure(spark)
+    ledger = Ledger(spark, new_run_folder(spark, "withdraw-file"))
+    for feed in ("invoice_lines", "next_day_lines"):
+        ledger.ingest(read_exports(spark, table_path(tables_dir, feed)))
+    ledger.withdraw(file or read_table(spark, tables_dir, "next_day_lines").agg(F.max("source_file")).first()[0])
+    return ledger.table()
+
+
 def merge_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each de-duplicated line of the redelivery: update or insert, and
     whether an update changes any stored field."""
@@ -200,4 +210,5 @@ __all__ = [
     "row_fingerprint",
     "staging_load_count",
     "two_day_merge",
+    "withdraw_landing_file",
 ]

@@ -14,6 +14,8 @@ second, so a key lives in exactly one month: merging, de-duplicating and
 checking the key per touched month is enough, and untouched months are
 neither read nor rewritten. Readers always see a published manifest, so a
 failed run leaves the previous ledger in place.
+
+Staged batches are kept, so that a landing file can be withdrawn after it was merged.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,11 +65,19 @@ _LONG_MIN = -(1 << 63)
 class Manifest:
     version: int = 0
     months: dict[int, str] = field(default_factory=dict)
-    tags: list[str] = field(default_factory=list)
+    # The number of the last batch applied from each tagged feed.
+    tags: dict[str, int] = field(default_factory=dict)
     # Months rewritten by the batch that produced this version.
     touched: list[int] = field(default_factory=list)
     # Folder with the staged rows of that batch.
     staged: str | None = None
+    # Tag and number of that batch.
+    batch: tuple[str, int] | None = None
+    # Landing files taken back, whose rows no batch may bring again.
+    withdrawn: list[str] = field(default_factory=list)
+
+    def has(self, tag: str | None, number: int) -> bool:
+        return tag is not None and self.tags.get(tag, -1) >= number
 
     def to_json(self) -> str:
         return json.dumps(
@@ -77,6 +87,8 @@ class Manifest:
                 "tags": self.tags,
                 "touched": self.touched,
                 "staged": self.staged,
+                "batch": self.batch,
+                "withdrawn": self.withdrawn,
             }
         )
 
@@ -86,12 +98,25 @@ class Manifest:
         return Manifest(
             d["version"],
             {int(k): v for k, v in d["months"].items()},
-            list(d.get("tags", [])),
+            _last_numbers(d.get("tags", {})),
             [int(m) for m in d.get("touched", [])],
             d.get("staged"),
+            tuple(d["batch"]) if d.get("batch") else None,
+            d.get("withdrawn", []),
         )
 
 
+def _last_numbers(tags: dict[str, int] | list[str]) -> dict[str, int]:
+    """Ledgers of earlier releases list every batch, as ``feed`` or ``feed#number``."""
+    if isinstance(tags, dict):
+        return tags
+    last: dict[str, int] = {}
+    for tag in tags:
+        feed, _, number = tag.rpartition("#") if "#" in tag else (tag, "", "0")
+        last[feed] = max(int(number), last.get(feed, 0))
+    return last
+
+
 @dataclass
 class IngestReport:
     version: int
@@ -259,13 +284,14 @@ class Ledger:
         return self.read_store(manifest).select(*LEDGER_COLUMNS)
 
     # -- ingest -----------------------------------------------------------
-    def ingest(self, raw: DataFrame, tag: str | None = None) -> IngestReport:
+    def ingest(self, raw: DataFrame, tag: str | None = None, number: int = 0) -> IngestReport:
         """Clean, fingerprint, de-duplicate and upsert one batch.
 
         ``raw`` has the eight content columns and the arrival columns (see
-        :func:`exports_arrival`, :func:`landed_arrival`). A batch whose ``tag``
-        was already applied is skipped, so a replayed stream batch changes
-        nothing. Steps: create tables if absent; empty staging and load the
+        :func:`exports_arrival`, :func:`landed_arrival`). ``tag`` names the feed and
+        ``number``, which must rise, its batch. A batch that was already applied is
+        skipped, so a replayed stream batch changes nothing. Rows of withdrawn files
+        are left out. Steps: create tables if absent; empty staging and load the
         batch into it; log row counts before and after cleaning; merge the
         touched months into a new version; reject it on a null or repeated
         key; only then publish it. If another run has published in the meantime, the
@@ -273,13 +299,14 @@ class Ledger:
         """
         self.ensure_tables()
         base = self.current()
-        if tag is not None and tag in base.tags:
-            log.info("batch %s already in ledger version %d; skipped", tag, base.version)
-            months = base.touched if base.tags and base.tags[-1] == tag else []
+        if base.has(tag, number):
+            log.info("batch %d of %s already in ledger version %d; skipped", number, tag, base.version)
+            # A caller that stopped before it used the months of this batch gets them again.
+            months = next((m.touched for m in reversed(self.history()) if m.batch == (tag, number)), [])
             return IngestReport(version=base.version, months=months, skipped=True)
 
         obs = Observation("cleaning")
-        batch = self.load_staging(prepare_batch(raw, obs))
+        batch = self.load_staging(prepare_batch(without_files(raw, base.withdrawn), obs))
         counts = obs.get
         report = IngestReport(
             version=base.version + 1,
@@ -290,39 +317,87 @@ class Ledger:
 
         months = sorted(r["ym"] for r in batch.select("ym").distinct().collect())
         report.months = months
-        while not self._merge_into(base, batch, report, tag):
+        while not self._merge_into(base, batch, report, tag, number):
             log.info("ledger version %d was published by another run; merging again", report.version)
             base = self.current()
-            if tag is not None and tag in base.tags:
+            if base.has(tag, number):
                 return IngestReport(version=base.version, months=[], skipped=True)
             report.version = base.version + 1
         return report
 
-    def _merge_into(self, base: Manifest, batch: DataFrame, report: IngestReport, tag: str | None) -> bool:
+    def _merge_into(self, base: Manifest, batch: DataFrame, report: IngestReport, tag: str | None, number: int) -> bool:
         """Upsert the batch over ``base`` and publish the result; false if its version is taken."""
-        months = report.months
+        merged = self.merge(without_files(batch, base.withdrawn), self.read_store(base, report.months))
+        changes = {"staged": self.staged}
+        if tag is not None:
+            changes |= {"tags": {**base.tags, tag: number}, "batch": (tag, number)}
+        return self._publish_months(base, merged, report, changes)
+
+    def _publish_months(self, base: Manifest, rows: DataFrame, report: IngestReport, changes: dict) -> bool:
+        """Replace the report's months of ``base`` by ``rows``, check the keys, and publish.
+
+        Rows are gathered by month first, so that a version has a few files of good size
+        instead of one for each task and month. Months left without rows are dropped.
+        """
+        months = {m: folder for m, folder in base.months.items() if m not in report.months}
         folder = f"v{report.version:06d}-{uuid.uuid4().hex[:8]}"
-        new_months = dict(base.months)
-        if months:
-            target = f"{self.root}/versions/{folder}"
-            merged = self.merge(batch, self.read_store(base, months))
-            merged.write.mode("errorifexists").partitionBy("ym").parquet(target)
-            check = key_check(self.spark.read.schema(LEDGER_STORE_SCHEMA).parquet(target)).first()
-            if not check["passed"]:
-                self.fs.delete_tree(target)
-                raise KeyCheckError(
-                    f"ledger version {report.version} rejected: {check['rows']} rows, "
-                    f"{check['distinct_keys']} distinct keys, {check['null_keys']} null keys"
-                )
-            for m in months:
-                new_months[m] = folder
-        tags = (base.tags + [tag])[-1000:] if tag is not None else base.tags
-        if self.publish(Manifest(report.version, new_months, tags, months, self.staged)):
+        target = f"{self.root}/versions/{folder}"
+        if report.months:
+            rows.hint("rebalance", "ym").write.mode("errorifexists").partitionBy("ym").parquet(target)
+            held = [int(n.removeprefix("ym=")) for n in self.fs.list_names(target) if n.startswith("ym=")]
+            months |= dict.fromkeys(held, folder)
+            if held:
+                check = key_check(self.spark.read.schema(LEDGER_STORE_SCHEMA).parquet(target)).first()
+                if not check["passed"]:
+                    self.fs.delete_tree(target)
+                    raise KeyCheckError(
+                        f"ledger version {report.version} rejected: {check['rows']} rows, "
+                        f"{check['distinct_keys']} distinct keys, {check['null_keys']} null keys"
+                    )
+        new = replace(base, version=report.version, months=months, touched=report.months, staged=None, batch=None)
+        if self.publish(replace(new, **changes)):
             return True
-        if months:
-            self.fs.delete_tree(f"{self.root}/versions/{folder}")
+        if report.months:
+            self.fs.delete_tree(target)
         return False
 
+    # -- withdrawal -------------------------------------------------------
+    def withdraw(self, file: str) -> IngestReport:
+        """Take back a landing file: the ledger becomes what it would be without it.
+
+        Lines that only this file brought disappear. Lines that it overwrote get back the
+        values of the copy that would be current without it, found in the staged batches.
+        Only months with a line of the file are rewritten. The file stays on record, so
+        later batches can't bring its rows again; withdrawing it twice changes nothing.
+        """
+        self.ensure_tables()
+        while True:
+            base = self.current()
+            if file in base.withdrawn:
+                return IngestReport(version=base.version, skipped=True)
+            withdrawn = [*base.withdrawn, file]
+            arrived = self._staged_batches(base)
+            brought = arrived.where(F.col("arrival_file") == file)
+            report = IngestReport(base.version + 1, months=sorted(r["ym"] for r in brought.select("ym").distinct().collect()))
+            keys = brought.select("unique_row_id").distinct()
+            others = without_files(arrived.where(F.col("ym").isin(report.months)), withdrawn).join(keys, "unique_row_id", "left_semi")
+            untouched = self.read_store(base, report.months).join(keys, "unique_row_id", "left_anti")
+            rows = last_of_batches(others).select(*LEDGER_STORE_SCHEMA.fieldNames()).unionByName(untouched)
+            rows = rows.withColumn("ym", year_month("InvoiceDate").cast("int"))
+            if self._publish_months(base, rows, report, {"withdrawn": withdrawn}):
+                log.info("withdrew %s from %d months", file, len(report.months))
+                return report
+
+    def _staged_batches(self, manifest: Manifest) -> DataFrame:
+        """The staged rows of all batches up to a version, with that of each batch as ``batch``."""
+        staged = {m.staged: m.version for m in self.history() if m.staged and m.version <= manifest.version}
+        if not staged:
+            return self.spark.createDataFrame([], T.StructType([*STAGING_SCHEMA.fields, T.StructField("batch", T.IntegerType())]))
+        rows = self.spark.read.schema(STAGING_SCHEMA).parquet(*staged)
+        folder = F.regexp_extract("_metadata.file_path", r"/staged/([0-9a-f]+)/", 1)
+        numbers = self.spark.createDataFrame([(f.rsplit("/", 1)[1], v) for f, v in staged.items()], "folder string, batch int")
+        return rows.withColumn("folder", folder).join(F.broadcast(numbers), "folder").drop("folder")
+
     def merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """Keep-last de-duplication of the batch and upsert over the stored rows
         of the same months, in one shuffle on the key. Never deletes a row."""
@@ -361,14 +436,14 @@ class Ledger:
         """
         out, before, current = None, Manifest(), self.current()
         for manifest in self.history():
-            if manifest.touched:
+            if manifest.touched and manifest.staged:
                 batch = dedup_batch(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged)).select("unique_row_id", "ym")
                 known = self.read_store(before, manifest.touched).select(F.col("unique_row_id").alias("known"))
                 held = F.count("known")
                 changes = batch.join(known, F.col("unique_row_id") == F.col("known"), "left").groupBy("ym").agg((F.count("*") - held).alias("inserted"), held.alias("updated"))
                 stored = self.read_store(manifest, manifest.touched)
                 rows = stored.groupBy(year_month("InvoiceDate").cast("int").alias("ym")).agg(F.count("*").alias("ledger_rows"))
-                place = {m: (manifest.months[m], current.months.get(m) == manifest.months[m]) for m in manifest.touched}
+                place = {m: (manifest.months[m], current.months.get(m) == manifest.months[m]) for m in manifest.touched if m in manifest.months}
                 folders = self.spark.createDataFrame([(m, manifest.version, now, f"{self.root}/versions/{f}/ym={m}") for m, (f, now) in place.items()], "ym int, version int, is_current boolean, folder string")
                 part = changes.join(rows, "ym").join(F.broadcast(folders), "ym")
                 out = part if out is None else out.unionByName(part)
@@ -384,3 +459,20 @@ class Ledger:
 def dedup_batch(batch: DataFrame) -> DataFrame:
     """Keep-last de-duplication of a prepared batch on its own (no ledger)."""
     return keep_first_by(batch, "unique_row_id", arrival_order())
+
+
+def without_files(rows: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Rows that did not arrive in one of ``files``."""
+    return rows.where(~F.coalesce(F.col("arrival_file").isin(list(files)), F.lit(False))) if files else rows
+
+
+def last_of_batches(rows: DataFrame) -> DataFrame:
+    """One row per key: the copy that stays when the batches, numbered by ``batch``, are merged in turn.
+
+    A row without a sequence replaces what is stored, whatever that is, and is replaced by
+    any later batch. Among rows with one, the greatest stays.
+    """
+    heads = keep_first_by(rows, ["unique_row_id", "batch"], arrival_order())
+    unnumbered = F.max(F.when(F.col("ingest_seq").isNull(), F.col("batch"))).over(Window.partitionBy("unique_row_id"))
+    left = heads.withColumn("_from", unnumbered).where("_from IS NULL OR batch >= _from").drop("_from")
+    return keep_first_by(left, "unique_row_id", [F.col("ingest_seq").desc_nulls_last(), F.col("batch").desc()])

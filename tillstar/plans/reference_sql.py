@@ -154,6 +154,10 @@ DAILY_LEDGER_SQL = f"WITH {LEDGER} SELECT * FROM ledger"
 
 TWO_DAY_LEDGER_SQL = f"WITH {TWO_DAY_LEDGER} SELECT * FROM ledger"
 
+_WITHOUT_LAST_FILE = "next_day_lines WHERE source_file <> (SELECT max(source_file) FROM next_day_lines)"
+
+LEDGER_WITHOUT_LAST_FILE_SQL = f"WITH {_ledger_cte(['invoice_lines', _WITHOUT_LAST_FILE])} SELECT * FROM ledger"
+
 LEDGER_KEY_CHECK_SQL = f"""WITH {LEDGER}
 SELECT count(*) AS rows, count(DISTINCT unique_row_id) AS distinct_keys,
        count(*) FILTER (WHERE unique_row_id IS NULL) AS null_keys,

@@ -129,7 +129,7 @@ class IncrementalIngest:
         )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        report = self.ledger.ingest(exports_arrival(batch), tag=f"{self.checkpoint}#{batch_id}")
+        report = self.ledger.ingest(exports_arrival(batch), tag=self.checkpoint, number=batch_id)
         if self.rollups is not None:
             self.rollups.refresh(self.ledger, report.months)
         self.reports.append(report)
