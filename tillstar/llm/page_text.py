@@ -209,7 +209,10 @@ def fit_blocks(pages: list[list[tuple[list[str], bool]]], passes: int = 30, rate
 def fit_pages(pages: DataFrame, rows: int = 400, id_col: str = "page_id", html_col: str = "html") -> BlockModel:
     """Train on up to ``rows`` pages that mark their article, chosen by a hash of their id."""
     marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64(id_col), id_col).select(html_col).limit(rows).collect()
+    # Find how far the chosen hashes reach first, so that few tasks send pages to the driver.
+    place = F.xxhash64(id_col)
+    last = marked.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    chosen = marked.where(place <= last).orderBy(place, id_col, F.xxhash64(html_col)).select(html_col).limit(rows).collect()
     rng, labelled = random.Random(0), []
     for row in chosen:
         blocks = read_blocks(row[0])
