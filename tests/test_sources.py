@@ -156,3 +156,13 @@ def test_columns_are_found_by_name(spark):
     schema = T.StructType([T.StructField("A", T.LongType()), T.StructField("D", T.DoubleType())])
     rows = csv_drops.accepted_rows(csv_drops.parse_typed(table, schema, by_name=True)).orderBy("A").collect()
     assert [(r.A, r.D) for r in rows] == [(1, None), (4, 5.0), (6, None)]
+
+
+def test_records_do_not_carry_their_whole_file(spark):
+    text = b"InvoiceNo,Quantity\n" + b"".join(b"%d,%d\n" % (i, i) for i in range(3000))
+    records = csv_drops.file_records(csv_drops.csv_files(landed(spark, [("long.csv", text)])))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    # Only the finished records are dealt out; the file's lines stay behind.
+    assert "Generate explode(records" in plan
+    assert [r["fields"] for r in records.orderBy("line_no").take(2)] == [["0", "0"], ["1", "1"]]
+    assert records.count() == 3000
