@@ -40,3 +40,12 @@ def test_stream_resumes_and_matches_batch_merge(spark):
     months = {(r.year, r.month_number): r.revenue for r in again.rollups.revenue_by_month().collect()}
     assert months[(2011, 5)] == batch.table().where("InvoiceDate < '2011-06-01'").selectExpr(
         "sum(cast(UnitPrice * Quantity as decimal(18,4)))").first()[0]
+
+
+def test_a_run_merges_all_landed_files_at_once(spark):
+    run = new_run_folder(spark, "test-many-files")
+    rows = spark.createDataFrame(GOLDEN_ROWS[:1], EXPORT_SCHEMA).crossJoin(spark.range(300).withColumnRenamed("id", "file"))
+    rows.repartition(4).write.partitionBy("file").parquet(f"{run}/landing")
+    job = IncrementalIngest(spark, f"{run}/landing/*/*.parquet", f"{run}/ledger", f"{run}/cp")
+    assert len(job.run()) == 1
+    assert job.ledger.current().version == 1 and job.ledger.table().count() == 1

@@ -98,8 +98,10 @@ class IncrementalIngest:
     """A restartable file-stream ingest from ``landing`` into a ledger.
 
     ``landing`` is a glob of Parquet export files (columns of
-    ``EXPORT_SCHEMA``). Files are taken oldest first, at most
-    ``max_files_per_trigger`` per micro-batch.
+    ``EXPORT_SCHEMA``). Files are taken oldest first. A run merges all that have
+    landed as one micro-batch, because each merge rewrites the months it touches:
+    many small batches would write the ledger many times over.
+    ``max_files_per_trigger`` sets a limit to the files of a micro-batch.
     """
 
     def __init__(
@@ -108,7 +110,7 @@ class IncrementalIngest:
         landing: str,
         ledger_root: str,
         checkpoint: str,
-        max_files_per_trigger: int = 256,
+        max_files_per_trigger: int | None = None,
         rollups: str | None = None,
     ):
         self.spark = configure(spark)
@@ -120,13 +122,11 @@ class IncrementalIngest:
         self.reports: list[IngestReport] = []
 
     def source(self) -> DataFrame:
-        return (
-            self.spark.readStream.schema(EXPORT_SCHEMA)
-            .option("maxFilesPerTrigger", self.max_files)
-            # The source ignores files much older than the newest one unless told otherwise.
-            .option("maxFileAge", "100000d")
-            .parquet(self.landing)
-        )
+        # The source ignores files much older than the newest one unless told otherwise.
+        stream = self.spark.readStream.schema(EXPORT_SCHEMA).option("maxFileAge", "100000d")
+        if self.max_files is not None:
+            stream = stream.option("maxFilesPerTrigger", self.max_files)
+        return stream.parquet(self.landing)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         report = self.ledger.ingest(exports_arrival(batch), tag=self.checkpoint, number=batch_id)
