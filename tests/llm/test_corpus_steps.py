@@ -16,7 +16,7 @@ import corpus_pipeline
 from tillstar.llm import byte_repeats, components, jobs, lattice_lm, leak_search, near_duplicates, packing, page_text
 from tillstar.llm import quality_rules, severity, token_files, url_rules, word_repeats
 from tillstar.llm.common import tokenizer_file
-from tillstar.llm.suffix_array import repeated_starts, suffix_array
+from tillstar.llm.suffix_array import repeated_starts, repeated_word_starts, suffix_array
 from tillstar.llm.tokens import PieceEncoder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -83,6 +83,16 @@ def test_repeated_passages_match_brute_force(docs):
     assert {r["doc_id"]: (r["text"] or "").split() for r in rows} == taken and len(rows) == len(taken)
 
 
+def test_suffix_array_of_words_marks_repeated_runs():
+    codes = np.random.default_rng(5).integers(0, 3, 400).astype(np.uint64)
+    for n in (1, 5, 6):
+        usable = np.arange(len(codes)) <= len(codes) - n
+        runs = [tuple(codes[i : i + n]) for i in range(len(codes) - n + 1)]
+        seen = Counter(runs)
+        marked = repeated_word_starts(codes, usable, n)
+        assert marked[usable].tolist() == [seen[r] > 1 for r in runs] and not marked[~usable].any()
+
+
 def test_pipeline_cuts_short_worded_passages_of_over_50_words(spark):
     passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("s", 50)))
     chinese = "".join(chr(0x4E00 + i) for i in range(51))
