@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.operators.quality import KeyCheckError, key_check
+from tillstar.operators.quality import KeyCheckError, key_check, keys_differ
 from tillstar.plans.ledger import Ledger, exports_arrival, prepare_batch
 from tillstar.plans.star import build_star
 from tillstar.schemas import EXPORT_SCHEMA
@@ -147,3 +147,17 @@ def test_empty_input_gives_empty_tables(spark):
     star = build_star(spark, led.table(), new_run_folder(spark, "test-empty"))
     assert star.table("fact_sales").count() == 0
     assert star.table("fact_sales").columns[0] == "transaction_id"
+
+
+def test_merge_gathers_months_and_invoices_in_one_shuffle(spark):
+    ledger = Ledger(spark, new_run_folder(spark, "test-gathered"))
+    # Made-up lines: the first two have one fingerprint, though their invoice numbers differ.
+    day = dt.datetime(2024, 5, 1, 9)
+    rows = [(1, "f", "a||b", "c", "d", 1.0, day, 1.0, 1.0, "x"), (2, "f", "a", "b||c", "d", 1.0, day, 1.0, 1.0, "x"), (3, "f", None, "c", "d", 1.0, day, 1.0, 1.0, "x")]
+    batch = prepare_batch(exports_arrival(spark.createDataFrame(rows, EXPORT_SCHEMA))).localCheckpoint()
+    merged = ledger.merge(batch, ledger.read_store())
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(ym" in plan
+    assert sorted(r["ingest_seq"] for r in merged.collect()) == [2, 3]
+    assert not keys_differ(batch) and keys_differ(merged)
+    assert not keys_differ(merged.withColumn("unique_row_id", F.lit(None).cast("string")).limit(1))

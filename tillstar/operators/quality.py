@@ -108,5 +108,15 @@ def key_check(df: DataFrame, key: str = "unique_row_id") -> DataFrame:
     )
 
 
+def keys_differ(df: DataFrame, key: str = "unique_row_id") -> bool:
+    """True if every row has a key of its own, told by eight-byte hashes.
+
+    False if a key is null or two hashes are equal; :func:`key_check` then says whether the
+    keys are, too. Hashes take a fraction of the room that the keys take in a shuffle.
+    """
+    hashes = df.groupBy(F.xxhash64(key).alias("hash")).agg(F.count("*").alias("rows"), F.count(key).alias("keys"))
+    return hashes.where("rows > 1 OR keys = 0").isEmpty()
+
+
 class KeyCheckError(Exception):
     """Raised when a ledger version has a null or repeated key."""

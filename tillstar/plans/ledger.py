@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions import year_month
+from tillstar.functions import normalize_text, year_month
 from tillstar.operators.cleaning import cleaning_metrics, keep_row
 from tillstar.operators.dedup import keep_first_by
 from tillstar.operators.fingerprint import fingerprint
-from tillstar.operators.quality import KeyCheckError, key_check
+from tillstar.operators.quality import KeyCheckError, key_check, keys_differ
 from tillstar.schemas import LEDGER_COLUMNS, LEDGER_STORE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tillstar.session import configure, spread
 from tillstar.storage import Storage
@@ -251,7 +251,7 @@ class Ledger:
         change them.
         """
         folder = f"{self.root}/staged/{uuid.uuid4().hex}"
-        batch.select(*STAGING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(folder)
+        batch.select(*STAGING_SCHEMA.fieldNames()).write.mode("errorifexists").option("compression", "zstd").parquet(folder)
         self.staged = folder
         self.spark.sql(f"ALTER TABLE {self.staging_table} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.staging_table)
@@ -327,7 +327,7 @@ class Ledger:
 
     def _merge_into(self, base: Manifest, batch: DataFrame, report: IngestReport, tag: str | None, number: int) -> bool:
         """Upsert the batch over ``base`` and publish the result; false if its version is taken."""
-        merged = self.merge(without_files(batch, base.withdrawn), self.read_store(base, report.months))
+        merged = self.merge(without_files(batch, base.withdrawn), self.read_store(base, report.months), len(report.months))
         changes = {"staged": self.staged}
         if tag is not None:
             changes |= {"tags": {**base.tags, tag: number}, "batch": (tag, number)}
@@ -336,19 +336,20 @@ class Ledger:
     def _publish_months(self, base: Manifest, rows: DataFrame, report: IngestReport, changes: dict) -> bool:
         """Replace the report's months of ``base`` by ``rows``, check the keys, and publish.
 
-        Rows are gathered by month first, so that a version has a few files of good size
-        instead of one for each task and month. Months left without rows are dropped.
+        Rows come gathered by month (see :func:`gathered`), so that a version has a few files
+        of good size instead of one for each task and month. Months left without rows are dropped.
         """
         months = {m: folder for m, folder in base.months.items() if m not in report.months}
         folder = f"v{report.version:06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/versions/{folder}"
         if report.months:
-            rows.hint("rebalance", "ym").write.mode("errorifexists").partitionBy("ym").parquet(target)
+            rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("ym").parquet(target)
             held = [int(n.removeprefix("ym=")) for n in self.fs.list_names(target) if n.startswith("ym=")]
             months |= dict.fromkeys(held, folder)
             if held:
-                check = key_check(self.spark.read.schema(LEDGER_STORE_SCHEMA).parquet(target)).first()
-                if not check["passed"]:
+                written = self.spark.read.schema(LEDGER_STORE_SCHEMA).parquet(target)
+                check = None if keys_differ(written) else key_check(written).first()
+                if check and not check["passed"]:
                     self.fs.delete_tree(target)
                     raise KeyCheckError(
                         f"ledger version {report.version} rejected: {check['rows']} rows, "
@@ -383,7 +384,7 @@ class Ledger:
             others = without_files(arrived.where(F.col("ym").isin(report.months)), withdrawn).join(keys, "unique_row_id", "left_semi")
             untouched = self.read_store(base, report.months).join(keys, "unique_row_id", "left_anti")
             rows = last_of_batches(others).select(*LEDGER_STORE_SCHEMA.fieldNames()).unionByName(untouched)
-            rows = rows.withColumn("ym", year_month("InvoiceDate").cast("int"))
+            rows = gathered(rows.withColumn("ym", year_month("InvoiceDate").cast("int")), self.read_store(base, report.months).count(), len(report.months)).drop("_part")
             if self._publish_months(base, rows, report, {"withdrawn": withdrawn}):
                 log.info("withdrew %s from %d months", file, len(report.months))
                 return report
@@ -398,9 +399,12 @@ class Ledger:
         numbers = self.spark.createDataFrame([(f.rsplit("/", 1)[1], v) for f, v in staged.items()], "folder string, batch int")
         return rows.withColumn("folder", folder).join(F.broadcast(numbers), "folder").drop("folder")
 
-    def merge(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame, stored: DataFrame, months: int = 1) -> DataFrame:
         """Keep-last de-duplication of the batch and upsert over the stored rows
-        of the same months, in one shuffle on the key. Never deletes a row."""
+        of the same months, in one shuffle. Never deletes a row.
+
+        A key lives in one month and one invoice, so rows gathered by these already have
+        all copies of a key together."""
         incoming = batch.select(*LEDGER_STORE_SCHEMA.fieldNames(), "arrival_file", "arrival_member", "arrival_row", "ym")
         existing = stored.select(
             *LEDGER_STORE_SCHEMA.fieldNames(),
@@ -410,7 +414,8 @@ class Ledger:
             year_month("InvoiceDate").cast("int").alias("ym"),
         )
         both = incoming.withColumn("_from_batch", F.lit(1)).unionByName(existing.withColumn("_from_batch", F.lit(0)))
-        kept = keep_first_by(both, "unique_row_id", arrival_order("_from_batch"))
+        parts = gathered(both, batch.count() + stored.count(), months)
+        kept = keep_first_by(parts, ["ym", "_part", "unique_row_id"], arrival_order("_from_batch"))
         return kept.select(*LEDGER_STORE_SCHEMA.fieldNames(), "ym")
 
     def publish(self, manifest: Manifest) -> bool:
@@ -456,6 +461,24 @@ class Ledger:
         return out.select(year, month, "version", "inserted", "updated", "ledger_rows", "is_current", "folder")
 
 
+# Rows of a month that are written to one file.
+ROWS_PER_PART = 500_000
+
+
+def gathered(rows: DataFrame, count: int, months: int) -> DataFrame:
+    """Bring the rows of each month together, in parts (``_part``) that hold whole invoices.
+
+    ``count`` and ``months`` say about how many rows there are in how many months. Neighbours then share most of their values,
+    so they take little room in shuffles and files, and figures per invoice are mostly added
+    up before they are shuffled. Lines without an invoice number are spread by their key.
+    """
+    parts = max(1, round(count / max(1, months) / ROWS_PER_PART))
+    # Fingerprints join their fields by ``||``, so equal ones have equal text before the first bar.
+    invoice = F.nullif(F.substring_index(normalize_text("InvoiceNo"), "|", 1), F.lit(""))
+    part = F.pmod(F.xxhash64(F.coalesce(invoice, F.col("unique_row_id"))), F.lit(parts)).cast("int")
+    return rows.withColumn("_part", part).repartition("ym", "_part")
+
+
 def dedup_batch(batch: DataFrame) -> DataFrame:
     """Keep-last de-duplication of a prepared batch on its own (no ledger)."""
     return keep_first_by(batch, "unique_row_id", arrival_order())

@@ -208,9 +208,9 @@ def build_star(
     def save(df: DataFrame, name: str) -> DataFrame:
         path = f"{root}/{name}"
         if database:
-            df.write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{name}")
+            df.write.mode("overwrite").option("compression", "zstd").option("path", path).saveAsTable(f"{database}.{name}")
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     pairs = save(dim_customer_pairs(stg), "_customer_pairs")
