@@ -161,3 +161,21 @@ def test_merge_gathers_months_and_invoices_in_one_shuffle(spark):
     assert sorted(r["ingest_seq"] for r in merged.collect()) == [2, 3]
     assert not keys_differ(batch) and keys_differ(merged)
     assert not keys_differ(merged.withColumn("unique_row_id", F.lit(None).cast("string")).limit(1))
+
+
+def test_merge_shuffles_lines_without_their_keys(spark):
+    ledger = Ledger(spark, new_run_folder(spark, "test-keys"))
+    batch = prepare_batch(exports_arrival(golden(spark))).localCheckpoint()
+    merged = ledger.merge(batch, ledger.read_store())
+    shuffles = merged._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert len(shuffles) == 2 and "md5" in shuffles[0] and "md5" not in shuffles[1]
+    assert {r["unique_row_id"] for r in merged.collect()} == {r["unique_row_id"] for r in batch.collect()}
+
+
+def test_lines_of_an_invoice_are_stored_side_by_side(spark):
+    ledger = Ledger(spark, new_run_folder(spark, "test-side-by-side"))
+    # Made-up lines: three invoices, dealt out in turn.
+    lines = [(i, "f", f"{i % 3}", f"p{i}", "d", 1.0, dt.datetime(2024, 5, 1, 9), 1.0, 1.0, "x") for i in range(60)]
+    ledger.ingest(exports_arrival(spark.createDataFrame(lines, EXPORT_SCHEMA)))
+    invoices = [r["InvoiceNo"] for r in ledger.table().collect()]
+    assert len(invoices) == 60 and sum(a != b for a, b in zip(invoices, invoices[1:])) == 2

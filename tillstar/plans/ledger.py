@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -404,18 +404,22 @@ class Ledger:
         of the same months, in one shuffle. Never deletes a row.
 
         A key lives in one month and one invoice, so rows gathered by these already have
-        all copies of a key together."""
-        incoming = batch.select(*LEDGER_STORE_SCHEMA.fieldNames(), "arrival_file", "arrival_member", "arrival_row", "ym")
-        existing = stored.select(
-            *LEDGER_STORE_SCHEMA.fieldNames(),
-            F.lit(None).cast("string").alias("arrival_file"),
-            F.lit(None).cast("string").alias("arrival_member"),
-            F.lit(None).cast("bigint").alias("arrival_row"),
-            year_month("InvoiceDate").cast("int").alias("ym"),
-        )
-        both = incoming.withColumn("_from_batch", F.lit(1)).unionByName(existing.withColumn("_from_batch", F.lit(0)))
-        parts = gathered(both, batch.count() + stored.count(), months)
-        kept = keep_first_by(parts, ["ym", "_part", "unique_row_id"], arrival_order("_from_batch"))
+        all copies of a key together. Keys are as long as the rest of a line and don't
+        compress, so lines are shuffled without them and get them again from their content.
+        """
+        incoming = batch.select(*SHUFFLE_COLUMNS, "unique_row_id", F.lit(1).alias("_from_batch"))
+        existing = stored.withColumns(
+            {
+                "arrival_file": F.lit(None).cast("string"),
+                "arrival_member": F.lit(None).cast("string"),
+                "arrival_row": F.lit(None).cast("bigint"),
+                "ym": year_month("InvoiceDate").cast("int"),
+            }
+        ).select(*SHUFFLE_COLUMNS, "unique_row_id", F.lit(0).alias("_from_batch"))
+        parts = gathered(incoming.unionByName(existing), batch.count() + stored.count(), months, ["_from_batch", *SHUFFLE_COLUMNS])
+        keyed = parts.withColumns({"unique_row_id": fingerprint(), "_invoice": invoice_text()})
+        # Naming the invoice first leaves its lines side by side in the files.
+        kept = keep_first_by(keyed, ["ym", "_part", "_invoice", "unique_row_id"], arrival_order("_from_batch"))
         return kept.select(*LEDGER_STORE_SCHEMA.fieldNames(), "ym")
 
     def publish(self, manifest: Manifest) -> bool:
@@ -465,18 +469,33 @@ class Ledger:
 ROWS_PER_PART = 500_000
 
 
-def gathered(rows: DataFrame, count: int, months: int) -> DataFrame:
+# The columns of a line that a merge shuffles. Texts of varying length come last: they shift
+# what follows them, and rows that differ in fewer places compress better.
+SHUFFLE_COLUMNS = [
+    *("ym", "Quantity", "UnitPrice", "ingest_seq", "arrival_row", "InvoiceDate", "CustomerID"),
+    *("arrival_member", "arrival_file", "InvoiceNo", "Country", "StockCode", "Description"),
+]
+
+
+def invoice_text() -> Column:
+    """A text that lines with equal fingerprints share, and mostly only lines of one invoice.
+
+    Fingerprints join their fields by ``||``, so equal ones have equal text before the first bar.
+    """
+    return F.nullif(F.substring_index(normalize_text("InvoiceNo"), "|", 1), F.lit(""))
+
+
+def gathered(rows: DataFrame, count: int, months: int, columns: Sequence[str] | None = None) -> DataFrame:
     """Bring the rows of each month together, in parts (``_part``) that hold whole invoices.
 
     ``count`` and ``months`` say about how many rows there are in how many months. Neighbours then share most of their values,
     so they take little room in shuffles and files, and figures per invoice are mostly added
     up before they are shuffled. Lines without an invoice number are spread by their key.
+    Only ``columns`` are kept, if given.
     """
     parts = max(1, round(count / max(1, months) / ROWS_PER_PART))
-    # Fingerprints join their fields by ``||``, so equal ones have equal text before the first bar.
-    invoice = F.nullif(F.substring_index(normalize_text("InvoiceNo"), "|", 1), F.lit(""))
-    part = F.pmod(F.xxhash64(F.coalesce(invoice, F.col("unique_row_id"))), F.lit(parts)).cast("int")
-    return rows.withColumn("_part", part).repartition("ym", "_part")
+    part = F.pmod(F.xxhash64(F.coalesce(invoice_text(), F.col("unique_row_id"))), F.lit(parts)).cast("int")
+    return rows.select(part.alias("_part"), *(columns or rows.columns)).repartition("ym", "_part")
 
 
 def dedup_batch(batch: DataFrame) -> DataFrame:
