@@ -63,3 +63,12 @@ def test_every_batch_of_a_feed_is_applied_once(spark):
     assert reports[-1].months == reports[1].months != []
     assert ledger.current().tags == {"x": 1, "y": 0}
     assert Manifest.from_json('{"version": 3, "months": {}, "tags": ["x#8", "x#9", "day"]}').tags == {"x": 9, "day": 0}
+
+
+def test_withdrawal_shuffles_lines_once(spark):
+    ledger = Ledger(spark, new_run_folder(spark, "test-withdraw-once"))
+    ledger.ingest(exports_arrival(golden(spark)))
+    copies = ledger._staged_batches(ledger.current())
+    restored = ledger._restored(copies, ledger.read_store(), "f1", 1)
+    plan = restored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
