@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.quality import KeyCheckError, key_check, keys_differ
-from tillstar.plans.ledger import Ledger, exports_arrival, prepare_batch
+from tillstar.plans import ledger as ledgers
+from tillstar.plans.ledger import Ledger, exports_arrival, gathered, prepare_batch
 from tillstar.plans.star import build_star
 from tillstar.schemas import EXPORT_SCHEMA
 from tillstar.session import new_run_folder
@@ -26,6 +27,14 @@ def test_golden_ingest_keeps_last_copy(spark):
     assert len(mug) == 1 and mug[0].Description == " red mug "
 
 
+def test_few_parts_of_months_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(ledgers, "ROWS_PER_PART", 100)
+    # Made-up lines: 400 in each month of a year.
+    lines = spark.range(4800).selectExpr("CAST(202401 + id % 12 AS INT) AS ym", "CAST(id AS STRING) AS InvoiceNo", "CAST(id AS STRING) AS unique_row_id")
+    sizes = [r["count"] for r in gathered(lines, 4800, 12).groupBy(F.spark_partition_id().alias("n")).count().collect()]
+    assert sum(sizes) == 4800 and max(sizes) < 500
+
+
 def test_replay_changes_nothing(spark):
     led = ledger(spark)
     led.ingest(exports_arrival(golden(spark)))

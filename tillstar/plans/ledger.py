@@ -495,11 +495,13 @@ def gathered(rows: DataFrame, count: int, months: int, columns: Sequence[str] |
     ``count`` and ``months`` say about how many rows there are in how many months. Neighbours then share most of their values,
     so they take little room in shuffles and files, and figures per invoice are mostly added
     up before they are shuffled. Lines without an invoice number are spread by their key.
-    Only ``columns`` are kept, if given.
+    There are about four partitions for each part, so that few parts meet in one task, which can then
+    sort its rows in memory however large the ledger is. Only ``columns`` are kept, if given.
     """
     parts = max(1, round(count / max(1, months) / ROWS_PER_PART))
     part = F.pmod(F.xxhash64(F.coalesce(invoice_text(), F.col("unique_row_id"))), F.lit(parts)).cast("int")
-    return rows.select(part.alias("_part"), *(columns or rows.columns)).repartition("ym", "_part")
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, 4 * count // ROWS_PER_PART)
+    return rows.select(part.alias("_part"), *(columns or rows.columns)).repartition(partitions, "ym", "_part")
 
 
 # Where all copies of a key are after :func:`keyed`. The invoice comes before the key, so that
