@@ -33,6 +33,19 @@ def test_job_matches_reference(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+def test_month_versions_count_changes_without_matching_keys(spark):
+    ledger = Ledger(spark, new_run_folder(spark, "test-versions"))
+    ledger.ingest(exports_arrival(golden(spark)))
+    # Made-up redelivery: one known line in other case, twice, and one new line of the same month.
+    known = golden(spark).where("ingest_seq = 1")
+    again = [known.withColumns({"Description": F.lower("Description"), "ingest_seq": F.lit(n).cast("bigint")}) for n in (90, 91)]
+    new = known.withColumns({"StockCode": F.lit("NEW"), "ingest_seq": F.lit(92).cast("bigint")})
+    ledger.ingest(exports_arrival(again[0].union(again[1]).union(new)))
+    versions = ledger.month_versions()
+    assert [(r.inserted, r.updated) for r in versions.where("version = 2").collect()] == [(1, 1)]
+    assert "Window" not in versions._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_failed_check_keeps_the_former_star(spark):
     ledger = Ledger(spark, new_run_folder(spark, "test-ledger"))
     rows = golden(spark).withColumn("StockCode", F.when(F.col("ingest_seq") != 6, F.col("StockCode")))

@@ -440,6 +440,11 @@ class Ledger:
         names = [n for n in self.fs.list_names(f"{self.root}/manifests") if n.startswith("v") and n.endswith(".json")]
         return [Manifest.from_json(self.fs.read_text(f"{self.root}/manifests/{n}")) for n in sorted(names)]
 
+    def _month_counts(self, manifest: Manifest, months: Sequence[int], name: str) -> DataFrame:
+        """How many rows a version has in each of some months."""
+        stored = self.read_store(manifest, months)
+        return stored.groupBy(year_month("InvoiceDate").cast("int").alias("ym")).agg(F.count("*").alias(name))
+
     def month_versions(self) -> DataFrame:
         """Which months each version rewrote: year, month_number, version, inserted, updated,
         ledger_rows, is_current and folder.
@@ -450,15 +455,19 @@ class Ledger:
         out, before, current = None, Manifest(), self.current()
         for manifest in self.history():
             if manifest.touched and manifest.staged:
-                batch = dedup_batch(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged)).select("unique_row_id", "ym")
-                known = self.read_store(before, manifest.touched).select(F.col("unique_row_id").alias("known"))
-                held = F.count("known")
-                changes = batch.join(known, F.col("unique_row_id") == F.col("known"), "left").groupBy("ym").agg((F.count("*") - held).alias("inserted"), held.alias("updated"))
-                stored = self.read_store(manifest, manifest.touched)
-                rows = stored.groupBy(year_month("InvoiceDate").cast("int").alias("ym")).agg(F.count("*").alias("ledger_rows"))
+                # A merge never deletes a row, so what a month gained was inserted, and the batch's other keys were updated.
+                known = [m for m in manifest.touched if m in before.months]
+                rows = self._month_counts(manifest, manifest.touched, "ledger_rows")
+                held = self._month_counts(before, known, "held")
+                staged = without_files(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged), manifest.withdrawn)
+                brought = staged.where(F.col("ym").isin(known)).groupBy("ym").agg(F.count_distinct("unique_row_id").alias("brought"))
+                inserted = F.col("ledger_rows") - F.coalesce("held", F.lit(0))
+                changes = rows.join(held, "ym", "left").join(brought, "ym", "left").select(
+                    "ym", inserted.alias("inserted"), F.coalesce(F.col("brought") - inserted, F.lit(0)).alias("updated"), "ledger_rows"
+                )
                 place = {m: (manifest.months[m], current.months.get(m) == manifest.months[m]) for m in manifest.touched if m in manifest.months}
                 folders = self.spark.createDataFrame([(m, manifest.version, now, f"{self.root}/versions/{f}/ym={m}") for m, (f, now) in place.items()], "ym int, version int, is_current boolean, folder string")
-                part = changes.join(rows, "ym").join(F.broadcast(folders), "ym")
+                part = changes.join(F.broadcast(folders), "ym")
                 out = part if out is None else out.unionByName(part)
             before = manifest
         if out is None:
