@@ -12,6 +12,7 @@ from tillstar.functions import (
     surrogate_key,
 )
 from tillstar.operators.cleaning import clean_transactions, cleaning_audit
+from tillstar.operators.dedup import duplicate_copy_report
 from tillstar.operators.fingerprint import fingerprint_text, row_fingerprint
 from tests.golden import GOLDEN_KEYS, golden
 
@@ -99,3 +100,11 @@ def test_text_that_is_no_such_time_stops_the_job(spark):
     for text in ("13/1/2023 8:06", "2/30/2024 8:06", "2024-02-03", "", "01/2/2024 8:06"):
         with pytest.raises(Exception, match=f"'{text}'"):
             read(text)
+
+
+def test_duplicate_report_shuffles_once(spark):
+    # Made-up copies: one key with three texts, null among them, and one key held once.
+    rows = [("a", 3, "Mug"), ("a", 1, "MUG"), ("a", 2, None), ("a", 5, "Mug"), ("b", 4, "Cup")]
+    report = duplicate_copy_report(spark.createDataFrame(rows, "unique_row_id string, ingest_seq bigint, Description string"))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r) for r in report.collect()] == [("a", 4, 1, 5, 3)]

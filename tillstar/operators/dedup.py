@@ -31,9 +31,14 @@ def dedup_keep_last(df: DataFrame, key: str = "unique_row_id", order: Sequence[s
 
 def duplicate_copy_report(df: DataFrame, key: str = "unique_row_id", seq: str = "ingest_seq") -> DataFrame:
     """Fingerprints held by two or more rows: copies, first and last arrival,
-    and how many distinct descriptions (null counting as one) they carried."""
+    and how many distinct descriptions (null counting as one) they carried.
+
+    Most keys are held by one row, so adding up before the shuffle would only fill memory.
+    Rows are brought together by key first; both steps of the distinct count then need no other shuffle."""
     return (
-        df.groupBy(key)
+        df.select(key, seq, "Description")
+        .repartition(key)
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(seq).alias("first_seq"),
