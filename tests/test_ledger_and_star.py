@@ -83,6 +83,16 @@ def test_staged_rows_survive_the_next_load(spark):
     assert (staged.count(), led.staging().count()) == (8, 0)
 
 
+def test_staged_files_hold_no_keys(spark):
+    led = ledger(spark)
+    led.ensure_tables()
+    batch = prepare_batch(exports_arrival(golden(spark)))
+    staged = led.load_staging(batch)
+    assert "unique_row_id" not in spark.read.parquet(led.staged).columns
+    keys = sorted(r.unique_row_id for r in batch.collect())
+    assert sorted(r.unique_row_id for r in staged.collect()) == sorted(r.unique_row_id for r in led.staging().collect()) == keys
+
+
 def test_older_replay_does_not_roll_back(spark):
     led = ledger(spark)
     newer = spark.createDataFrame([_line(200, "Red Mug", 2.5)], EXPORT_SCHEMA)

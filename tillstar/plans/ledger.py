@@ -42,12 +42,12 @@ from tillstar.storage import Storage
 
 log = logging.getLogger(__name__)
 
-# Staging holds one cleaned, fingerprinted batch with its arrival order:
-# ``ingest_seq`` for sequenced exports, else (file, member, row) of the
-# landed file it came from.
+# Staging holds one cleaned batch with its arrival order: ``ingest_seq`` for
+# sequenced exports, else (file, member, row) of the landed file it came from.
+# Keys follow from the content and take more room than all of it, so they are
+# worked out when staged rows are read (see :func:`with_keys`).
 STAGING_SCHEMA = T.StructType(
     [
-        T.StructField("unique_row_id", T.StringType()),
         *RAW_SCHEMA.fields,
         T.StructField("ingest_seq", T.LongType()),
         T.StructField("arrival_file", T.StringType()),
@@ -255,10 +255,10 @@ class Ledger:
         self.staged = folder
         self.spark.sql(f"ALTER TABLE {self.staging_table} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.staging_table)
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(folder)
+        return with_keys(self.spark.read.schema(STAGING_SCHEMA).parquet(folder))
 
     def staging(self) -> DataFrame:
-        return self.spark.table(self.staging_table)
+        return with_keys(self.spark.table(self.staging_table))
 
     # -- versions ---------------------------------------------------------
     def current(self) -> Manifest:
@@ -406,11 +406,12 @@ class Ledger:
         """The staged rows of all batches up to a version, with that of each batch as ``batch``."""
         staged = {m.staged: m.version for m in self.history() if m.staged and m.version <= manifest.version}
         if not staged:
-            return self.spark.createDataFrame([], T.StructType([*STAGING_SCHEMA.fields, T.StructField("batch", T.IntegerType())]))
+            return with_keys(self.spark.createDataFrame([], STAGING_SCHEMA)).withColumn("batch", F.lit(None).cast("int"))
         rows = self.spark.read.schema(STAGING_SCHEMA).parquet(*staged)
         folder = F.regexp_extract("_metadata.file_path", r"/staged/([0-9a-f]+)/", 1)
         numbers = self.spark.createDataFrame([(f.rsplit("/", 1)[1], v) for f, v in staged.items()], "folder string, batch int")
-        return rows.withColumn("folder", folder).join(F.broadcast(numbers), "folder").drop("folder")
+        numbered = rows.withColumn("folder", folder).join(F.broadcast(numbers), "folder")
+        return with_keys(numbered, "batch")
 
     def merge(self, batch: DataFrame, stored: DataFrame, months: int = 1) -> DataFrame:
         """Keep-last de-duplication of the batch and upsert over the stored rows
@@ -459,7 +460,7 @@ class Ledger:
                 known = [m for m in manifest.touched if m in before.months]
                 rows = self._month_counts(manifest, manifest.touched, "ledger_rows")
                 held = self._month_counts(before, known, "held")
-                staged = without_files(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged), manifest.withdrawn)
+                staged = without_files(with_keys(self.spark.read.schema(STAGING_SCHEMA).parquet(manifest.staged)), manifest.withdrawn)
                 brought = staged.where(F.col("ym").isin(known)).groupBy("ym").agg(F.count_distinct("unique_row_id").alias("brought"))
                 inserted = F.col("ledger_rows") - F.coalesce("held", F.lit(0))
                 changes = rows.join(held, "ym", "left").join(brought, "ym", "left").select(
@@ -529,6 +530,11 @@ def arrived_earlier(stored: DataFrame) -> DataFrame:
     return stored.withColumns(unknown | {"ym": year_month("InvoiceDate").cast("int")}).select(*SHUFFLE_COLUMNS, "unique_row_id")
 
 
+def with_keys(staged: DataFrame, *others: str) -> DataFrame:
+    """Staged rows with their keys first, and any ``others`` of their columns last."""
+    return staged.select(fingerprint().alias("unique_row_id"), *STAGING_SCHEMA.fieldNames(), *others)
+
+
 def dedup_batch(batch: DataFrame) -> DataFrame:
     """Keep-last de-duplication of a prepared batch on its own (no ledger)."""
     return keep_first_by(batch, "unique_row_id", arrival_order())
